@@ -14,7 +14,10 @@ from obitus.sources.register import located
 from obitus.operators.reports import place_counts, located_total
 
 # Sketch accuracy: rank error at most 1 / QUANTILE_ACCURACY of the group size.
-QUANTILE_ACCURACY = 100_000
+# Ages at death are dense around the quartiles, so a rank error of 1e-4 moves
+# the value by a few thousandths of a year, far inside a 1% tolerance; groups
+# smaller than the accuracy are answered exactly.
+QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 # Places holding at least this share of located records are reported.

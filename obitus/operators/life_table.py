@@ -87,9 +87,25 @@ def survival_table(counts: DataFrame, single_ages: DataFrame) -> DataFrame:
     rows and ages beyond the table fall out.  Both sides are aggregates
     bounded by the key space; adaptive execution picks the join strategy from
     their measured sizes.
+
+    Population rows with a NULL key are dropped first, so the null-safe
+    equality used for the match selects exactly the rows of a plain equi-join.
+    Unlike plain equality, it does not let the optimizer copy the population
+    side's filters onto the death side, where they would be pushed below the
+    count and evaluated again on every raw register line.
     """
-    pop = single_ages.select("department", "year", "age", "population")
-    return counts.join(pop, COUNT_KEYS, "inner").select(
+    pop = single_ages.select(
+        F.col("department").alias("pop_department"),
+        F.col("year").alias("pop_year"),
+        F.col("age").alias("pop_age"),
+        "population",
+    ).filter(F.col("pop_department").isNotNull() & F.col("pop_year").isNotNull() & F.col("pop_age").isNotNull())
+    match = (
+        counts["department"].eqNullSafe(pop["pop_department"])
+        & counts["year"].eqNullSafe(pop["pop_year"])
+        & counts["age"].eqNullSafe(pop["pop_age"])
+    )
+    return counts.join(pop, match, "inner").select(
         *COUNT_KEYS,
         "deaths",
         "population",
@@ -97,9 +113,18 @@ def survival_table(counts: DataFrame, single_ages: DataFrame) -> DataFrame:
     )
 
 
+def adult_max_age() -> Column:
+    """Aggregate: the highest age of 1 or more in a group, NULL if none."""
+    return F.max(F.when(F.col("age") >= 1, F.col("age")))
+
+
 def age_entries() -> Column:
-    """Aggregate collecting the ``(age, p)`` entries of a group."""
-    return F.collect_list(F.struct("age", "p"))
+    """Aggregate collecting the ``(age, p)`` entries of ages 1 or more.
+
+    The age condition sits inside the aggregate rather than in a filter, so
+    the optimizer cannot push it below the death count onto raw lines.
+    """
+    return F.collect_list(F.when(F.col("age") >= 1, F.struct("age", "p")))
 
 
 def dense_curve(entries: Column, max_age: Column) -> Column:
@@ -131,12 +156,9 @@ def survival_curve(survival: DataFrame, by=("department", "year")) -> DataFrame:
     """
     by = list(by)
     return (
-        survival.filter(F.col("age") >= 1)
-        .groupBy(*by)
-        .agg(
-            F.max("age").alias("max_age"),
-            age_entries().alias("entries"),
-        )
+        survival.groupBy(*by)
+        .agg(adult_max_age().alias("max_age"), age_entries().alias("entries"))
+        .filter(F.col("max_age").isNotNull())
         .select(*by, "max_age", dense_curve(F.col("entries"), F.col("max_age")).alias("curve"))
     )
 
@@ -160,20 +182,29 @@ def national_life_expectancy(survival: DataFrame) -> DataFrame:
     matched at that age, then folded like a single department.
     ``departments`` counts the departments with a row in that year.
     """
-    adults = survival.filter(F.col("age") >= 1)
-    pooled = adults.groupBy("year", "age").agg(
-        F.sum("deaths").alias("deaths"), F.sum("population").alias("population")
+    pooled = survival.groupBy("year", "age").agg(
+        F.sum("deaths").alias("deaths"),
+        F.sum("population").alias("population"),
+        F.collect_set("department").alias("departments"),
     )
-    pooled = pooled.select(
-        "year", "age", survival_probability(F.col("deaths"), F.col("population")).alias("p")
-    )
-    curves = (
-        pooled.groupBy("year")
-        .agg(F.max("age").alias("max_age"), age_entries().alias("entries"))
-        .select("year", curve_sum(dense_curve(F.col("entries"), F.col("max_age"))).alias("life_expectancy"))
+    adult_departments = F.when(F.col("age") >= 1, F.col("departments"))
+    return (
+        pooled.select(
+            "year", "age", survival_probability(F.col("deaths"), F.col("population")).alias("p"), "departments"
+        )
+        .groupBy("year")
+        .agg(
+            adult_max_age().alias("max_age"),
+            age_entries().alias("entries"),
+            F.array_distinct(F.flatten(F.collect_list(adult_departments))).alias("departments"),
+        )
+        .filter(F.col("max_age").isNotNull())
+        .select(
+            "year",
+            curve_sum(dense_curve(F.col("entries"), F.col("max_age"))).alias("life_expectancy"),
+            F.size("departments").cast("long").alias("departments"),
+        )
     )
-    departments = adults.groupBy("year").agg(F.countDistinct("department").alias("departments"))
-    return curves.join(departments, "year", "inner").select("year", "life_expectancy", "departments")
 
 
 def life_expectancy_change(expectancy: DataFrame) -> DataFrame:

@@ -403,3 +403,7 @@ stale AS (
 SELECT file_name, full_name, sex, birth_date, birth_place_code, birth_commune, birth_country,
     death_date, death_place_code, certificate_no
 FROM typed WHERE file_name IN (SELECT file_name FROM stale)"""
+
+DEATH_RECORDS_WITH_FILE_SQL = _with(_RECORDS) + """
+SELECT file_name, full_name, sex, birth_date, birth_place_code, birth_commune, birth_country,
+    death_date, death_place_code, certificate_no FROM records"""
