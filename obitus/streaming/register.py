@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from obitus.functions import days_lived, department_of
 from obitus.operators import audit, life_table, reports
-from obitus.sources.register import REGISTER_FILE_SUFFIX, parse_deaths, register_lines, located
+from obitus.sources.register import RECORD_SCHEMA, REGISTER_FILE_SUFFIX, parse_deaths, register_lines, located
 from obitus.sources.storage import latest_version, version_path
 
 LINE_SCHEMA = "file_name string, value string"
+RECORDS_WITH_FILE_SCHEMA = "file_name string, " + RECORD_SCHEMA
 # Partition column of batch-keyed outputs.
 BATCH_COLUMN = "batch_id"
 
@@ -63,7 +64,7 @@ def ingest_stream(spark: SparkSession, lines: DataFrame, deaths_path: str, check
     consumed; a restart resumes from the checkpoint."""
     records = parse_deaths(register_lines(lines), keep=["file_name"])
     _run(records.writeStream.format("parquet").outputMode("append").option("path", deaths_path), checkpoint)
-    return spark.read.parquet(deaths_path)
+    return spark.read.schema(RECORDS_WITH_FILE_SCHEMA).parquet(deaths_path)
 
 
 def _snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -162,4 +163,5 @@ def quarantine_stream(spark: SparkSession, lines: DataFrame, deaths_path: str, q
             batch.unpersist()
 
     _run(classified.writeStream.foreachBatch(write), checkpoint)
-    return spark.read.parquet(quarantine_path).drop(BATCH_COLUMN)
+    quarantine_schema = f"file_name string, value string, reason string, {BATCH_COLUMN} bigint"
+    return spark.read.schema(quarantine_schema).parquet(quarantine_path).drop(BATCH_COLUMN)
