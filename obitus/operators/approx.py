@@ -24,10 +24,11 @@ DISTINCT_RSD = 0.01
 FREQUENT_SHARE = 0.01
 
 
-def _dated(records: DataFrame) -> DataFrame:
-    return records.filter(F.col("birth_date").isNotNull() & F.col("death_date").isNotNull()).withColumn(
-        "age", age_fractional("birth_date", "death_date")
-    )
+def _with_age(records: DataFrame) -> DataFrame:
+    """Records with their fractional ``age``, NULL unless both dates are
+    known.  Aggregates skip the NULLs, so no filter on the parsed dates is
+    needed (one would be pushed below the parse and evaluated twice)."""
+    return records.withColumn("age", age_fractional("birth_date", "death_date"))
 
 
 def age_quantiles_by_year(records: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
@@ -35,9 +36,10 @@ def age_quantiles_by_year(records: DataFrame, accuracy: int = QUANTILE_ACCURACY)
     death, over records with both dates; ``records`` is exact."""
     q = F.percentile_approx("age", [0.25, 0.5, 0.75], accuracy)
     return (
-        _dated(records)
+        _with_age(records)
         .groupBy(F.year("death_date").alias("year"))
-        .agg(q.alias("q"), F.count(F.lit(1)).alias("records"))
+        .agg(q.alias("q"), F.count("age").alias("records"))
+        .filter(F.col("records") > 0)
         .select(
             "year",
             F.col("q")[0].alias("q1"),
@@ -52,12 +54,13 @@ def median_age_by_department(records: DataFrame, accuracy: int = QUANTILE_ACCURA
     """Approximate lower median of the fractional age at death per
     department, over located records with both dates."""
     return (
-        _dated(located(records))
+        _with_age(located(records))
         .groupBy(department_of("death_place_code").alias("department"))
         .agg(
             F.percentile_approx("age", 0.5, accuracy).alias("median_age"),
-            F.count(F.lit(1)).alias("individuals"),
+            F.count("age").alias("individuals"),
         )
+        .filter(F.col("individuals") > 0)
     )
 
 

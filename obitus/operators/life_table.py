@@ -20,6 +20,7 @@ joined, so every later step works on a table bounded by the key space
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from obitus.functions import age_nearest_year, department_of
+from obitus.operators.matching import match_on_keys
 from obitus.sources.register import located
 
 COUNT_KEYS = ["department", "year", "age"]
@@ -88,24 +89,11 @@ def survival_table(counts: DataFrame, single_ages: DataFrame) -> DataFrame:
     bounded by the key space; adaptive execution picks the join strategy from
     their measured sizes.
 
-    Population rows with a NULL key are dropped first, so the null-safe
-    equality used for the match selects exactly the rows of a plain equi-join.
-    Unlike plain equality, it does not let the optimizer copy the population
-    side's filters onto the death side, where they would be pushed below the
-    count and evaluated again on every raw register line.
+    The match (``match_on_keys``) keeps the workbook's filters from being
+    copied onto the register scan.
     """
-    pop = single_ages.select(
-        F.col("department").alias("pop_department"),
-        F.col("year").alias("pop_year"),
-        F.col("age").alias("pop_age"),
-        "population",
-    ).filter(F.col("pop_department").isNotNull() & F.col("pop_year").isNotNull() & F.col("pop_age").isNotNull())
-    match = (
-        counts["department"].eqNullSafe(pop["pop_department"])
-        & counts["year"].eqNullSafe(pop["pop_year"])
-        & counts["age"].eqNullSafe(pop["pop_age"])
-    )
-    return counts.join(pop, match, "inner").select(
+    pop = single_ages.select("department", "year", "age", "population")
+    return match_on_keys(counts, pop, COUNT_KEYS).select(
         *COUNT_KEYS,
         "deaths",
         "population",

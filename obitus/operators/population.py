@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, functions as F
 
 from obitus.functions import coerce_count, department_of
+from obitus.operators.matching import match_on_keys
 from obitus.sources.register import located
 from obitus.sources.workbook import (
     HEADER_ROW,
@@ -88,7 +89,7 @@ def crude_death_rate(deaths_by_year: DataFrame, totals: DataFrame) -> DataFrame:
     """Deaths per thousand inhabitants for each (department, year) found in
     both tables with a positive population."""
     return (
-        deaths_by_year.join(totals, ["department", "year"], "inner")
+        match_on_keys(deaths_by_year, totals, ["department", "year"])
         .filter(F.col("population") > 0)
         .select(
             "department",

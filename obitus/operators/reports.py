@@ -150,10 +150,12 @@ def deaths_by_department_year(records: DataFrame) -> DataFrame:
 def monthly_death_counts(records: DataFrame) -> DataFrame:
     """Records with a death date per calendar month of death; a late
     registration still counts in the month the death happened."""
+    # Counting the dates themselves leaves the undated group at 0, dropped
+    # after the aggregate rather than by a filter on parsed dates.
     return (
-        records.filter(F.col("death_date").isNotNull())
-        .groupBy(F.year("death_date").alias("year"), F.month("death_date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("deaths"))
+        records.groupBy(F.year("death_date").alias("year"), F.month("death_date").alias("month"))
+        .agg(F.count("death_date").alias("deaths"))
+        .filter(F.col("deaths") > 0)
     )
 
 

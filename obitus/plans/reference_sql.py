@@ -49,7 +49,7 @@ located AS (
 # Workbook cells to bands and single ages.
 _BANDS = """
 cells AS (
-    SELECT CAST(sheet AS INTEGER) AS year, row_no, col_no, cell
+    SELECT TRY_CAST(sheet AS INTEGER) AS year, row_no, col_no, cell
     FROM population_cells WHERE regexp_full_match(sheet, '[0-9]+')
 ),
 dept_rows AS (

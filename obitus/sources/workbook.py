@@ -29,7 +29,7 @@ BANDS_SCHEMA = "year int, department string, age_from int, age_to int, populatio
 def year_sheet_cells(cells: DataFrame) -> DataFrame:
     """Cells of the year sheets, the sheet name read as ``year``."""
     return cells.filter(F.col("sheet").rlike(YEAR_SHEET_PATTERN)).select(
-        F.col("sheet").cast("int").alias("year"), "row_no", "col_no", "cell"
+        F.col("sheet").try_cast("int").alias("year"), "row_no", "col_no", "cell"
     )
 
 
