@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from obitus.functions import age_fractional, department_of
 from obitus.sources.register import located
-from obitus.operators.reports import place_counts, located_total
+from obitus.operators.reports import place_counts
 
 # Sketch accuracy: rank error at most 1 / QUANTILE_ACCURACY of the group size.
 # Ages at death are dense around the quartiles, so a rank error of 1e-4 moves
@@ -84,5 +84,6 @@ def frequent_death_places(records: DataFrame, share: float = FREQUENT_SHARE) ->
     counts are a small partial aggregate; the counts reported are exact,
     which is within any heavy-hitter error bound.
     """
-    total = located_total(records).scalar()
-    return place_counts(records).filter(F.col("deaths") >= F.lit(share) * total).select("place_code", "deaths")
+    counts = place_counts(records)
+    total = counts.agg(F.sum("deaths")).scalar()
+    return counts.filter(F.col("deaths") >= F.lit(share) * total).select("place_code", "deaths")

@@ -113,11 +113,15 @@ def place_counts(records: DataFrame) -> DataFrame:
 
 def top_death_places(records: DataFrame, k: int = TOP_PLACES) -> DataFrame:
     """The ``k`` places with the most located records, their ``rank`` and
-    ``share`` of all located records (ties by place code).  The total is a
-    scalar subquery, computed once and inlined."""
-    total = located_total(records).scalar()
+    ``share`` of all located records (ties by place code).
+
+    The total is a scalar subquery summing the same place counts, so it
+    reuses their shuffle instead of scanning the records again.
+    """
+    counts = place_counts(records)
+    total = counts.agg(F.sum("deaths")).scalar()
     ordering = [F.col("deaths").desc(), F.col("place_code").asc()]
-    top = place_counts(records).orderBy(*ordering).limit(k)
+    top = counts.orderBy(*ordering).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*ordering)).cast("int").alias("rank"),
         "place_code",
