@@ -130,3 +130,42 @@ def population_bands(cells: DataFrame, header_row: int = HEADER_ROW, code_patter
         "age_to",
         coerce_count("cell").alias("population"),
     )
+
+
+# Widest sheet read from a CSV export; cells beyond it are not read.
+MAX_SHEET_COLUMNS = 256
+SHEET_EXPORT_SUFFIX = ".csv"
+
+
+def read_sheet_exports(spark, folder: str, max_columns: int = MAX_SHEET_COLUMNS) -> DataFrame:
+    """Read a workbook exported as one CSV file per sheet into cells:
+    ``sheet, row_no, col_no, cell`` with zero-based positions.
+
+    Each file is read whole and its lines numbered, so blank rows keep their
+    place (the header row is found by number).  The sheet is the file name
+    without ``.csv``; empty cells are NULL and trailing empty cells are not
+    emitted.  Cells holding line breaks are not supported.  Sheets are small,
+    so the work spreads across files.
+    """
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*" + SHEET_EXPORT_SUFFIX)
+    named = files.select(
+        F.regexp_replace(F.url_decode(F.col("_metadata.file_name")), "[.]csv$", "").alias("sheet"),
+        F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")).alias("row_no", "line"),
+    )
+    schema = ", ".join(f"c{i} string" for i in range(max_columns))
+    parsed = named.select(
+        "sheet",
+        F.col("row_no").cast("int").alias("row_no"),
+        F.from_csv("line", schema).alias("fields"),
+    )
+    cells = parsed.select(
+        "sheet",
+        "row_no",
+        F.posexplode(F.array(*[F.col("fields")[f"c{i}"] for i in range(max_columns)])).alias("col_no", "cell"),
+    )
+    last = F.max(F.when(F.col("cell").isNotNull(), F.col("col_no"))).over(
+        Window.partitionBy("sheet", "row_no")
+    )
+    return cells.withColumn("last", last).filter(
+        F.col("col_no") <= F.coalesce(F.col("last"), F.lit(0))
+    ).select("sheet", "row_no", F.col("col_no").cast("int").alias("col_no"), "cell")

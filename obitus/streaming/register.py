@@ -24,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from obitus.functions import days_lived, department_of
+from obitus.functions.ages import DAYS_PER_YEAR
 from obitus.operators import audit, life_table, reports
 from obitus.sources.register import RECORD_SCHEMA, REGISTER_FILE_SUFFIX, parse_deaths, register_lines, located
 from obitus.sources.storage import latest_version, version_path
@@ -131,8 +132,7 @@ def mean_age_stream(spark: SparkSession, lines: DataFrame, path: str, checkpoint
 
 
 def mean_age_from_sums(sums: DataFrame, min_count: int = reports.MIN_RECORDS) -> DataFrame:
-    from obitus.functions.ages import DAYS_PER_YEAR
-
+    """Mean ages from kept day sums, for departments above ``min_count``."""
     return sums.filter(F.col("individuals") > min_count).select(
         "department",
         F.try_divide(F.col("days"), F.col("dated") * DAYS_PER_YEAR).alias("mean_age"),

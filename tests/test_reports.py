@@ -92,3 +92,22 @@ def test_stale_files(spark):
         "title string, last_modified timestamp",
     )
     assert [r.file_name for r in catalogue.stale_files(ledger, cat).collect()] == ["b.txt"]
+
+
+def test_feature_collection_file(spark, tmp_path):
+    from obitus.sources import features
+
+    path = tmp_path / "regions.geojson"
+    # A made-up two-feature collection.
+    path.write_text(
+        '{"type": "FeatureCollection", "features": ['
+        '{"type": "Feature", "properties": {"code": "01", "nom": "Alpha"}, "geometry": {"type": "Point", "coordinates": [1, 2]}},'
+        '{"type": "Feature", "properties": {"nom": "B\\u00e9ta", "code": "02"}, "geometry": null}]}',
+        encoding="utf-8",
+    )
+    rows = features.parse_department_features(features.read_feature_collection(spark, str(path))).collect()
+    assert [(r.feature_no, r.code, r.name) for r in rows] == [(1, "01", "Alpha"), (2, "02", "Béta")]
+    import json
+
+    assert json.loads(rows[0].geometry) == {"type": "Point", "coordinates": [1, 2]}
+    assert rows[1].geometry is None

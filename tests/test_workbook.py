@@ -53,3 +53,32 @@ def test_missing_header_cell_ends_bands(spark):
 def test_total_check(spark):
     rows = population.population_total_check(_cells(spark, {"2020": SHEET})).collect()
     assert [(r.department, r.band_sum, r.sheet_total, r.difference) for r in rows] == [("971", 60, 61, 1)]
+
+
+SAMPLE_CSV = """Population estimate
+By department and age
+
+,,All,,,,Men
+,,0 à 4 ans,5 à 9 ans,10 ans et plus,Total,0 à 4 ans
+01,Alpha,1003,500.7,40,1543,480
+02,Beta,n/a,,7,7,3
+2A,Gamma,10,10,10,30,5
+971,Delta,20,20,20,60,9
+Total,,1033,530,77,1640,497
+"""
+
+
+def test_csv_exports_to_bands(spark, tmp_path):
+    folder = tmp_path / "sheets"
+    folder.mkdir()
+    (folder / "2020.csv").write_text(SAMPLE_CSV, encoding="utf-8")
+    (folder / "À savoir.csv").write_text("Notes\nMade-up notes sheet\n", encoding="utf-8")
+    cells = workbook.read_sheet_exports(spark, str(folder))
+    assert {r.sheet for r in cells.collect()} == {"2020", "À savoir"}
+    header = {r.col_no: r.cell for r in cells.filter("sheet = '2020' AND row_no = 4").collect()}
+    assert header[2] == "0 à 4 ans" and header[0] is None
+    assert cells.filter("sheet = '2020' AND row_no = 2").count() == 1
+    bands = sorted(tuple(r) for r in workbook.population_bands(cells).collect())
+    assert len(bands) == 9
+    assert (2020, "01", 5, 9, 500) in bands and (2020, "02", 0, 4, 0) in bands
+    assert not [b for b in bands if b[1] == "2A"]
