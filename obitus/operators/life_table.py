@@ -26,27 +26,30 @@ from obitus.sources.register import located
 COUNT_KEYS = ["department", "year", "age"]
 
 
-def record_keys(records: DataFrame) -> DataFrame:
+def record_keys(records: DataFrame, extra=()) -> DataFrame:
     """Located records with ``department``, ``year`` and nearest-year
-    ``age``, the grouping keys of the life table."""
+    ``age``, the grouping keys of the life table, plus ``extra`` columns."""
     return located(records).select(
         department_of("death_place_code").alias("department"),
         F.year("death_date").alias("year"),
         age_nearest_year("birth_date", "death_date").alias("age"),
+        *extra,
     )
 
 
-def death_counts(records: DataFrame) -> DataFrame:
-    """Located deaths per department, year of death and age in whole years.
+def death_counts(records: DataFrame, extra=()) -> DataFrame:
+    """Located deaths per department, year of death and age in whole years
+    (and per ``extra`` record columns, such as ``sex``).
 
     NULL years and ages form groups of their own and negative ages are kept;
     the counts sum to the number of located records.  Partial aggregation
     before the shuffle absorbs skewed places.
     """
-    return record_keys(records).groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("deaths"))
+    extra = list(extra)
+    return record_keys(records, extra).groupBy(*COUNT_KEYS, *extra).agg(F.count(F.lit(1)).alias("deaths"))
 
 
-def population_by_age(bands: DataFrame) -> DataFrame:
+def population_by_age(bands: DataFrame, extra=()) -> DataFrame:
     """Spread each band evenly over its single ages.
 
     A closed band a..b gives one row per age with the population divided by
@@ -54,6 +57,7 @@ def population_by_age(bands: DataFrame) -> DataFrame:
     age holding the whole population.  A reversed band gives no row; a NULL
     population stays NULL.
     """
+    extra = list(extra)
     open_band = F.col("age_to").isNull()
     last_age = F.coalesce(F.col("age_to"), F.col("age_from"))
     width = (last_age - F.col("age_from") + 1).cast("long")
@@ -62,6 +66,7 @@ def population_by_age(bands: DataFrame) -> DataFrame:
         .select(
             "year",
             "department",
+            *extra,
             F.explode(F.sequence(F.col("age_from"), last_age)).alias("age"),
             F.col("population").cast("long").alias("population"),
             width.alias("width"),
@@ -69,6 +74,7 @@ def population_by_age(bands: DataFrame) -> DataFrame:
         .select(
             "year",
             "department",
+            *extra,
             F.col("age").cast("int").alias("age"),
             F.expr("population div width").alias("population"),
         )
@@ -80,7 +86,7 @@ def survival_probability(deaths: Column, population: Column) -> Column:
     return F.coalesce(F.try_divide(population - deaths, population), F.lit(0.0))
 
 
-def survival_table(counts: DataFrame, single_ages: DataFrame) -> DataFrame:
+def survival_table(counts: DataFrame, single_ages: DataFrame, extra=()) -> DataFrame:
     """Inner match of death counts and single-age population on department,
     year and age, with the survival probability ``p`` of each age.
 
@@ -92,9 +98,11 @@ def survival_table(counts: DataFrame, single_ages: DataFrame) -> DataFrame:
     The match (``match_on_keys``) keeps the workbook's filters from being
     copied onto the register scan.
     """
-    pop = single_ages.select("department", "year", "age", "population")
-    return match_on_keys(counts, pop, COUNT_KEYS).select(
+    extra = list(extra)
+    pop = single_ages.select("department", "year", "age", *extra, "population")
+    return match_on_keys(counts, pop, COUNT_KEYS + extra).select(
         *COUNT_KEYS,
+        *extra,
         "deaths",
         "population",
         survival_probability(F.col("deaths"), F.col("population")).alias("p"),
@@ -151,10 +159,21 @@ def survival_curve(survival: DataFrame, by=("department", "year")) -> DataFrame:
     )
 
 
-def life_expectancy_from_survival(survival: DataFrame) -> DataFrame:
-    """``department, year, life_expectancy`` from a survival table."""
-    curves = survival_curve(survival)
-    return curves.select("department", "year", curve_sum(F.col("curve")).alias("life_expectancy"))
+def life_expectancy_from_survival(survival: DataFrame, by=("department", "year")) -> DataFrame:
+    """``department, year, life_expectancy`` (or other ``by`` groups) from a
+    survival table."""
+    curves = survival_curve(survival, by)
+    return curves.select(*by, curve_sum(F.col("curve")).alias("life_expectancy"))
+
+
+def life_expectancy_by_sex(records: DataFrame, bands_by_sex: DataFrame) -> DataFrame:
+    """Life expectancy per department, year and sex, matching deaths of each
+    sex with the population of the same sex; records with another or no sex
+    code find no population and fall out."""
+    counts = death_counts(records, ["sex"])
+    ages = population_by_age(bands_by_sex, ["sex"])
+    survival = survival_table(counts, ages, ["sex"])
+    return life_expectancy_from_survival(survival, ("department", "year", "sex"))
 
 
 def life_expectancy(records: DataFrame, bands: DataFrame) -> DataFrame:

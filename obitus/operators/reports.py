@@ -180,3 +180,49 @@ def record_ages(records: DataFrame) -> DataFrame:
         age_nearest_year("birth_date", "death_date").alias("age_nearest"),
         age_fractional("birth_date", "death_date").alias("age_fractional"),
     )
+
+
+# Place codes of deaths abroad start with this department code.
+ABROAD_PREFIX = "99"
+# Years of the same month that make up the excess-deaths baseline.
+BASELINE_YEARS = 5
+
+
+def deaths_abroad_by_country(records: DataFrame) -> DataFrame:
+    """Deaths recorded abroad (place codes starting ``99``) per country code
+    (the place code) and year of death."""
+    abroad = located(records).filter(F.col("death_place_code").startswith(ABROAD_PREFIX))
+    return abroad.groupBy(
+        F.col("death_place_code").alias("country_code"), F.year("death_date").alias("year")
+    ).agg(F.count(F.lit(1)).alias("deaths"))
+
+
+def excess_deaths_by_month(records: DataFrame, baseline_years: int = BASELINE_YEARS) -> DataFrame:
+    """Located deaths per department and calendar month, against the mean of
+    the same month over the ``baseline_years`` previous years.
+
+    A previous year without a death in that month counts as zero.  The
+    baseline is NULL until the register has run for ``baseline_years`` years
+    before the month, so early months are not compared with a short history.
+    The window is keyed by (department, month), a few dozen years each.
+    """
+    dated = located(records).select(
+        department_of("death_place_code").alias("department"),
+        F.year("death_date").alias("year"),
+        F.month("death_date").alias("month"),
+        "death_date",
+    )
+    monthly = (
+        dated.groupBy("department", "year", "month")
+        .agg(F.count("death_date").alias("deaths"))
+        .filter(F.col("deaths") > 0)
+    )
+    first_year = monthly.agg(F.min("year")).scalar()
+    previous = Window.partitionBy("department", "month").orderBy("year").rangeBetween(-baseline_years, -1)
+    baseline = F.when(
+        F.col("year") - baseline_years >= first_year,
+        F.coalesce(F.sum("deaths").over(previous), F.lit(0)) / F.lit(baseline_years),
+    )
+    return monthly.select("department", "year", "month", "deaths", baseline.alias("baseline")).withColumn(
+        "excess", F.col("deaths") - F.col("baseline")
+    )

@@ -234,6 +234,27 @@ def pending_source_files(spark: SparkSession, folder: str) -> DataFrame:
     return catalogue.pending_source_files(selected, T.table(spark, folder, T.LOADED_FILES))
 
 
+# Sex-specific life table and other reports of the register.
+
+def population_bands_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    return workbook.population_bands_by_sex(T.population_cells(spark, folder))
+
+
+def life_expectancy_by_sex(spark: SparkSession, folder: str) -> DataFrame:
+    """Life expectancy per department, year and sex (1 men, 2 women)."""
+    return life_table.life_expectancy_by_sex(
+        T.death_records(spark, folder), workbook.population_bands_by_sex(T.population_cells(spark, folder))
+    )
+
+
+def deaths_abroad_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.deaths_abroad_by_country(T.death_records(spark, folder))
+
+
+def excess_deaths_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.excess_deaths_by_month(T.death_records(spark, folder))
+
+
 # Maps.
 
 def parse_department_features(spark: SparkSession, folder: str) -> DataFrame:

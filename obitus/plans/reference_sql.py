@@ -407,3 +407,20 @@ FROM typed WHERE file_name IN (SELECT file_name FROM stale)"""
 DEATH_RECORDS_WITH_FILE_SQL = _with(_RECORDS) + """
 SELECT file_name, full_name, sex, birth_date, birth_place_code, birth_commune, birth_country,
     death_date, death_place_code, certificate_no FROM records"""
+
+DEATHS_ABROAD_BY_COUNTRY_SQL = _with(_RECORDS) + """
+SELECT death_place_code AS country_code, year, count(*) AS deaths
+FROM located WHERE starts_with(death_place_code, '99') GROUP BY ALL"""
+
+EXCESS_DEATHS_BY_MONTH_SQL = _with(_RECORDS) + """
+, monthly AS (
+    SELECT department, year, month(death_date) AS month, count(death_date) AS deaths
+    FROM located GROUP BY ALL HAVING count(death_date) > 0
+),
+base AS (
+    SELECT *, CASE WHEN year - 5 >= (SELECT min(year) FROM monthly)
+        THEN coalesce(sum(deaths) OVER (PARTITION BY department, month ORDER BY year
+                                         RANGE BETWEEN 5 PRECEDING AND 1 PRECEDING), 0) / 5 END AS baseline
+    FROM monthly
+)
+SELECT department, year, month, deaths, baseline, deaths - baseline AS excess FROM base"""

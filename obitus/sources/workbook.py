@@ -169,3 +169,55 @@ def read_sheet_exports(spark, folder: str, max_columns: int = MAX_SHEET_COLUMNS)
     return cells.withColumn("last", last).filter(
         F.col("col_no") <= F.coalesce(F.col("last"), F.lit(0))
     ).select("sheet", "row_no", F.col("col_no").cast("int").alias("col_no"), "cell")
+
+
+# Row of the block titles in a year sheet.
+BLOCK_ROW = 3
+# Block titles of the men and women blocks, with the register's sex codes.
+SEX_BLOCKS = {"Hommes": 1, "Femmes": 2}
+
+
+def block_band_columns(cells: DataFrame, header_row: int = HEADER_ROW, block_row: int = BLOCK_ROW) -> DataFrame:
+    """Per year sheet, the band columns of every block (all, men, women):
+    ``year, block, col_no, age_from, age_to``.
+
+    A column belongs to the nearest block title at or before it; within a
+    block, columns are kept from its first column up to the first header
+    that is not a band (its ``Total``).  Header rows are a few dozen cells.
+    """
+    grid = year_sheet_cells(cells)
+    titles = grid.filter(
+        (F.col("row_no") == block_row) & (F.col("col_no") >= FIRST_BAND_COLUMN) & F.col("cell").isNotNull()
+    ).select("year", "col_no", F.trim("cell").alias("title"))
+    band = parse_age_band("cell")
+    headers = header_cells(cells, header_row).select(
+        "year", "col_no", band.is_band.alias("is_band"), band.age_from.alias("age_from"), band.age_to.alias("age_to")
+    )
+    along = Window.partitionBy("year").orderBy("col_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = headers.join(titles, ["year", "col_no"], "left").select(
+        "*", F.last("title", ignorenulls=True).over(along).alias("block")
+    ).filter(F.col("block").isNotNull())
+    within = Window.partitionBy("year", "block").orderBy("col_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first_col = F.min("col_no").over(Window.partitionBy("year", "block"))
+    contiguous = F.count(F.lit(1)).over(within) == F.col("col_no") - first_col + 1
+    return (
+        placed.withColumn("kept", F.bool_and("is_band").over(within) & contiguous)
+        .filter("kept")
+        .select("year", "block", "col_no", "age_from", "age_to")
+    )
+
+
+def population_bands_by_sex(cells: DataFrame, header_row: int = HEADER_ROW,
+                            code_pattern: str = DEPARTMENT_CODE_PATTERN, blocks=None) -> DataFrame:
+    """Population per year, department, sex and age band, from the men and
+    women blocks: ``year, department, sex, age_from, age_to, population``."""
+    blocks = blocks or SEX_BLOCKS
+    sex = F.create_map(*[x for title, code in blocks.items() for x in (F.lit(title), F.lit(code))])
+    columns = block_band_columns(cells, header_row).withColumn("sex", sex[F.col("block")]).filter(
+        F.col("sex").isNotNull()
+    )
+    rows = department_rows(cells, header_row, code_pattern)
+    return _band_cells(cells, rows, columns).select(
+        "year", "department", F.col("sex").cast("int").alias("sex"), "age_from", "age_to",
+        coerce_count("cell").alias("population"),
+    )

@@ -53,6 +53,8 @@ CASES = [
     ("parse_department_features", batch.parse_department_features, R.PARSE_DEPARTMENT_FEATURES_SQL),
     ("life_expectancy_map_table", batch.life_expectancy_map_table, R.LIFE_EXPECTANCY_MAP_TABLE_SQL),
     ("mean_age_map_table", batch.mean_age_map_table, R.MEAN_AGE_MAP_TABLE_SQL),
+    ("deaths_abroad_by_country", batch.deaths_abroad_by_country, R.DEATHS_ABROAD_BY_COUNTRY_SQL),
+    ("excess_deaths_by_month", batch.excess_deaths_by_month, R.EXCESS_DEATHS_BY_MONTH_SQL),
     ("ingest_death_records", stored.ingest_death_records, R.INGEST_DEATH_RECORDS_SQL),
     ("export_deaths_json", stored.export_deaths_json, R.EXPORT_DEATHS_JSON_SQL),
     ("quarantine_malformed_lines", stored.quarantine_malformed_lines, R.QUARANTINE_MALFORMED_LINES_SQL),

@@ -82,3 +82,11 @@ def test_csv_exports_to_bands(spark, tmp_path):
     assert len(bands) == 9
     assert (2020, "01", 5, 9, 500) in bands and (2020, "02", 0, 4, 0) in bands
     assert not [b for b in bands if b[1] == "2A"]
+
+
+def test_sex_blocks(spark):
+    cells = _cells(spark, {"2020": SHEET})
+    blocks = sorted(tuple(r) for r in workbook.block_band_columns(cells).collect())
+    assert blocks == [(2020, "All", 2, 0, 4), (2020, "All", 3, 5, 9), (2020, "All", 4, 10, None), (2020, "Men", 6, 0, 4)]
+    men = workbook.population_bands_by_sex(cells, blocks={"Men": 1}).collect()
+    assert sorted((r.department, r.sex, r.population) for r in men) == [("01", 1, 480), ("02", 1, 3), ("971", 1, 9)]
