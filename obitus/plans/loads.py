@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from obitus.operators import audit, duplicates, life_table
 from obitus.sources import catalogue
-from obitus.sources.register import RECORD_SCHEMA, parse_deaths
+from obitus.sources.register import FIELD_NAMES, RECORD_SCHEMA, parse_deaths
 from obitus.sources.storage import (
     is_complete,
     latest_version,
     materialize_once,
-    path_exists,
     read_json_lines,
     version_path,
     write_json_lines,
@@ -38,6 +37,8 @@ from obitus.sources.storage import (
 LEDGER_SCHEMA = "file_name string, loaded_at timestamp"
 # Column tagging the rows written by one run of an incremental load.
 LOAD_ID = "load_id"
+# The deaths table of incremental loads, partitioned by file_name.
+LOADED_DEATHS_SCHEMA = f"{RECORD_SCHEMA}, {LOAD_ID} string, file_name string"
 # JSON copies sit next to their table, with this suffix.
 JSON_SUFFIX = ".json"
 # Columns of a JSON copy of the deaths table, dates as text.
@@ -124,8 +125,14 @@ def _write_file_partitions(records: DataFrame, deaths_path: str) -> None:
     )
 
 
+def read_loaded_deaths(spark: SparkSession, deaths_path: str) -> DataFrame:
+    """The deaths table of incremental loads, with ``file_name`` first."""
+    table = spark.read.schema(LOADED_DEATHS_SCHEMA).parquet(deaths_path)
+    return table.select("file_name", *FIELD_NAMES, LOAD_ID)
+
+
 def _committed(spark: SparkSession, deaths_path: str, load_id: str) -> DataFrame:
-    return spark.read.parquet(deaths_path).filter(F.col(LOAD_ID) == load_id)
+    return read_loaded_deaths(spark, deaths_path).filter(F.col(LOAD_ID) == load_id)
 
 
 def _record_loads(spark: SparkSession, loaded: DataFrame, ledger_path: str) -> None:
@@ -139,11 +146,8 @@ def _replace_files(spark: SparkSession, lines: DataFrame, deaths_path: str, ledg
     load_id = uuid.uuid4().hex
     records = parse_deaths(lines, keep=["file_name"]).withColumn(LOAD_ID, F.lit(load_id))
     _write_file_partitions(records, deaths_path)
-    if not path_exists(spark, deaths_path):
-        return records.limit(0).drop(LOAD_ID)
-    written = _committed(spark, deaths_path, load_id)
-    _record_loads(spark, written, ledger_path)
-    return _committed(spark, deaths_path, load_id).drop(LOAD_ID).select("file_name", *parse_deaths(lines).columns)
+    _record_loads(spark, _committed(spark, deaths_path, load_id), ledger_path)
+    return _committed(spark, deaths_path, load_id).drop(LOAD_ID)
 
 
 def ingest_new_death_files(spark: SparkSession, lines: DataFrame, ledger_path: str, deaths_path: str) -> DataFrame:

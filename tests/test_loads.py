@@ -14,6 +14,7 @@ from tests.lines import lines_df, register_line
 
 
 def _lines(spark):
+    # Made-up register lines: one unknown birth date, one repeated line, one without a place.
     return lines_df(spark, [
         ("deces-2019.txt", register_line(full_name="ÉLODIE*ÇA/", birth="19400101", death="20190105", place="01004")),
         ("deces-2019.txt", register_line(birth="00000000", death="20190301", place="02001")),

@@ -20,6 +20,8 @@ def test_well_formed_line_round_trip(spark):
 
 
 def test_short_empty_and_shifted_lines(spark):
+    # Damaged lines made up for the test: empty, cut short, carriage return,
+    # extra text, a combining accent, a letter for the sex.
     full = register_line()
     combining = "É" + full[1:]  # a combining accent makes the line one character longer
     rows = [

@@ -8,6 +8,7 @@ from tests.lines import lines_df, register_line
 
 
 def _waves(spark):
+    # Made-up register lines, the second wave holding a late registration and an empty line.
     first = lines_df(spark, [
         ("deces-2019.txt", register_line(birth="19400101", death="20190105", place="01004")),
         ("deces-2019.txt", register_line(birth="00000000", death="20190301", place="02001")),

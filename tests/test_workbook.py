@@ -3,6 +3,8 @@
 from obitus.operators import population
 from obitus.sources import workbook
 
+# A made-up year sheet: titles, block row, header, department rows with
+# dirty cells, a lettered code, an overseas code and a total row.
 SHEET = [
     ["Population estimate"],
     ["By department and age"],
