@@ -10,6 +10,15 @@ REGISTER_TITLE_MARK = "deces-"
 EXCLUDED_TITLE_PARTS = ("m", "t4")
 
 
+def register_title(title, excluded=EXCLUDED_TITLE_PARTS):
+    """True for a title of a register file to fetch: it contains ``deces-``
+    (case-sensitive) and its lower-cased form none of ``excluded``."""
+    keep = title.contains(REGISTER_TITLE_MARK)
+    for part in excluded:
+        keep = keep & ~F.lower(title).contains(part)
+    return keep
+
+
 def select_source_files(catalogue: DataFrame, excluded=EXCLUDED_TITLE_PARTS) -> DataFrame:
     """Catalogue rows that are register text files to fetch.
 
@@ -17,11 +26,7 @@ def select_source_files(catalogue: DataFrame, excluded=EXCLUDED_TITLE_PARTS) ->
     (case-sensitive), and the lower-cased title none of ``excluded``.
     Quarter files t1-t3 are kept even where a yearly file covers them.
     """
-    title = F.col("title")
-    keep = (F.col("format") == REGISTER_FORMAT) & title.contains(REGISTER_TITLE_MARK)
-    for part in excluded:
-        keep = keep & ~F.lower(title).contains(part)
-    return catalogue.filter(keep)
+    return catalogue.filter((F.col("format") == REGISTER_FORMAT) & register_title(F.col("title"), excluded))
 
 
 def pending_source_files(selected: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ and sexes become NULL, short lines give empty fields.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from obitus.functions import register_date, is_located, UNKNOWN_DATE_PREFIX
+from obitus.sources.catalogue import register_title
 
 # Register layout: field name, 1-based start and width in characters.
 REGISTER_LAYOUT = (

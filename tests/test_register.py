@@ -77,3 +77,14 @@ def test_scan_text_records_reads_files_whole(spark, tmp_path):
 def test_parse_plan_stays_in_the_jvm(spark, sf001):
     plan = tables.death_records(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_scan_selects_register_titles(spark, tmp_path):
+    from obitus.sources.register import scan_text_records
+
+    folder = tmp_path / "register"
+    folder.mkdir()
+    for name in ("deces-2020.txt", "deces-2020-t1.txt", "deces-2020-T4.txt", "deces-2020-m03.txt", "Deces-2020.txt"):
+        (folder / name).write_text("x\n", encoding="utf-8")
+    names = {r.file_name for r in scan_text_records(spark, str(folder), select_titles=True).collect()}
+    assert names == {"deces-2020.txt", "deces-2020-t1.txt"}
