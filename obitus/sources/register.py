@@ -40,15 +40,21 @@ RECORD_SCHEMA = (
 )
 
 
-def scan_text_records(spark: SparkSession, folder: str, pattern: str = "*" + REGISTER_FILE_SUFFIX) -> DataFrame:
+def scan_text_records(spark: SparkSession, folder: str, pattern: str = "*" + REGISTER_FILE_SUFFIX,
+                      select_titles: bool = False) -> DataFrame:
     """Read the register files of a folder as ``file_name, value`` rows.
 
     Lines are split on ``\\n`` only, so a carriage return stays part of its
     line, and empty lines are kept.  ``file_name`` is the base name of the
-    file, decoded from the URL form Spark uses for paths.
+    file, decoded from the URL form Spark uses for paths.  With
+    ``select_titles``, only files whose name passes the catalogue's title
+    rule are read (``deces-``, no monthly or fourth-quarter files).
     """
     lines = spark.read.option("lineSep", "\n").option("pathGlobFilter", pattern).text(folder)
-    return lines.select(F.url_decode(F.col("_metadata.file_name")).alias("file_name"), "value")
+    named = lines.select(F.url_decode(F.col("_metadata.file_name")).alias("file_name"), "value")
+    if select_titles:
+        named = named.filter(register_title(F.col("file_name")))
+    return named
 
 
 def register_lines(lines: DataFrame, suffix: str = REGISTER_FILE_SUFFIX) -> DataFrame:
