@@ -32,6 +32,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote (used only for its own outputs)."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a table whose write job finished."""
     return path_exists(spark, path.rstrip("/") + "/" + SUCCESS_MARKER)

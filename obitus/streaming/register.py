@@ -27,7 +27,7 @@ from obitus.functions import days_lived, department_of
 from obitus.functions.ages import DAYS_PER_YEAR
 from obitus.operators import audit, life_table, reports
 from obitus.sources.register import RECORD_SCHEMA, REGISTER_FILE_SUFFIX, parse_deaths, register_lines, located
-from obitus.sources.storage import latest_version, version_path
+from obitus.sources.storage import latest_version, remove_folder, version_path
 
 LINE_SCHEMA = "file_name string, value string"
 RECORDS_WITH_FILE_SCHEMA = "file_name string, " + RECORD_SCHEMA
@@ -68,9 +68,24 @@ def ingest_stream(spark: SparkSession, lines: DataFrame, deaths_path: str, check
     return spark.read.schema(RECORDS_WITH_FILE_SCHEMA).parquet(deaths_path)
 
 
-def _snapshot_writer(path: str) -> Callable[[DataFrame, int], None]:
+# Versions a running stream keeps of a table it rewrites each batch.
+KEEP_VERSIONS = 2
+
+
+def _snapshot_writer(path: str, keep: int = KEEP_VERSIONS) -> Callable[[DataFrame, int], None]:
+    """Write each batch's complete result as version ``batch_id``.
+
+    Versions written by this writer, beyond the latest ``keep``, are removed
+    once a newer one is complete; versions from earlier runs are left alone.
+    """
+    written: list[int] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(version_path(path, batch_id))
+        if batch_id not in written:
+            written.append(batch_id)
+        while len(written) > keep:
+            remove_folder(batch.sparkSession, version_path(path, written.pop(0)))
 
     return write
 

@@ -76,3 +76,16 @@ def test_text_landing(spark, tmp_path):
                                             encoding="utf-8")
     out = S.ingest_stream(spark, S.register_line_stream(spark, str(landing)), str(tmp_path / "d"), str(tmp_path / "c"))
     assert sorted((r.file_name, r.death_date.day) for r in out.collect()) == [("deces-2019.txt", 5), ("deces-2019.txt", 6)]
+
+
+def test_running_stream_keeps_latest_versions(spark, tmp_path):
+    from obitus.sources.storage import list_folders
+
+    landing = str(tmp_path / "landing")
+    first, second = _waves(spark)
+    first.unionByName(second).write.partitionBy("file_name").parquet(landing)
+    stream = S.register_line_stream(spark, landing, fmt="parquet", max_files_per_trigger=1)
+    out = S.death_counts_stream(spark, stream, str(tmp_path / "t"), str(tmp_path / "c"))
+    batch = life_table.death_counts(parse_deaths(first.unionByName(second)))
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+    assert len([v for v in list_folders(spark, str(tmp_path / "t")) if v.startswith("v=")]) <= S.KEEP_VERSIONS
