@@ -1,10 +1,13 @@
 """Run one batch report over a data folder and store the result.
 
     python -m obitus REPORT DATA_FOLDER OUTPUT [--format parquet|json]
+    python -m obitus analysis DATA_FOLDER OUTPUT_FOLDER
     python -m obitus --list
 
 REPORT is a function of ``obitus.plans.batch`` (``--list`` shows them).
-The output is written with Spark, replacing any previous one.
+The output is written with Spark, replacing any previous one.  ``analysis``
+runs the full analysis (stored deaths and bands, quality counts, means,
+rankings, life expectancy, map tables) into tables under OUTPUT_FOLDER.
 """
 
 import argparse
@@ -13,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from obitus.plans import batch
+from obitus.plans import analysis, batch, tables
 
 
 def reports() -> dict:
@@ -32,12 +35,22 @@ def main(argv=None) -> int:
     args = parser.parse_args(argv)
     available = reports()
     if args.list:
-        print("\n".join(sorted(available)))
+        print("\n".join(sorted(available) + ["analysis"]))
         return 0
-    if not (args.report and args.data_folder and args.output) or args.report not in available:
+    if not (args.report and args.data_folder and args.output) or args.report not in [*available, "analysis"]:
         parser.print_help()
         return 2
     spark = SparkSession.builder.appName(f"obitus {args.report}").getOrCreate()
+    if args.report == "analysis":
+        contents = analysis.analysis_run(
+            spark,
+            tables.register_text_lines(spark, args.data_folder),
+            tables.bands(spark, args.data_folder),
+            tables.table(spark, args.data_folder, tables.DEPARTMENT_FEATURES),
+            args.output,
+        )
+        contents.show(truncate=False)
+        return 0
     result = available[args.report](spark, args.data_folder)
     result.write.mode("overwrite").format(args.format).save(args.output)
     return 0
