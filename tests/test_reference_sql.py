@@ -75,3 +75,29 @@ def test_report_matches_sql(spark, sf001, name, report, sql):
 @pytest.mark.parametrize("name,report,sql", CASES, ids=[c[0] for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd, name, report, sql):
     assert_same_rows(report(spark, odd), odd, sql, JSON_COLUMNS.get(name, ()))
+
+
+# The default threshold leaves few groups at small scales; these cases run
+# the mean-age reports and their rankings with every group kept.
+ALL_GROUPS = [
+    ("mean_age_by_commune", lambda s, f: batch.mean_age_by_commune(s, f, min_count=0),
+     R._mean_age("death_place_code", "death_place_code AS place_code", 0)),
+    ("mean_age_by_department", lambda s, f: batch.mean_age_by_department(s, f, min_count=0),
+     R._mean_age("department", "department", 0)),
+    ("mean_age_by_department_year", lambda s, f: batch.mean_age_by_department_year(s, f, min_count=0),
+     R._mean_age("department, year", "department, year", 0)),
+    ("mean_age_by_sex_department", lambda s, f: batch.mean_age_by_sex_department(s, f, min_count=0),
+     R._mean_age("department, sex", "department, sex", 0)),
+    ("rank_commune_mean_age", lambda s, f: batch.rank_commune_mean_age(s, f, min_count=0),
+     R._extremes(R._mean_age("death_place_code", "death_place_code AS place_code", 0), "mean_age", "place_code",
+                 "place_code, mean_age, individuals")),
+    ("rank_department_mean_age", lambda s, f: batch.rank_department_mean_age(s, f, k=5, min_count=0),
+     R._extremes(R._mean_age("department", "department", 0), "mean_age", "department",
+                 "department, mean_age, individuals", k=5)),
+]
+
+
+@pytest.mark.parametrize("name,report,sql", ALL_GROUPS, ids=[c[0] for c in ALL_GROUPS])
+def test_every_group_matches_sql(spark, sf001, odd, name, report, sql):
+    for folder in (sf001, odd):
+        assert_same_rows(report(spark, folder), folder, sql)
