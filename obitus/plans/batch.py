@@ -7,13 +7,13 @@ DataFrame with the report's columns; nothing runs until it is used.
 Thresholds and sizes are keyword parameters with the library defaults.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from obitus.operators import approx, audit, duplicates, life_table, maps, population, reports
 from obitus.plans import tables as T
 from obitus.sources import catalogue, workbook
 from obitus.sources import features
-from obitus.sources.register import located, parse_deaths, split_fixed_width
+from obitus.sources.register import located, split_fixed_width
 
 
 # Register lines and records.
