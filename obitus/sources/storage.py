@@ -8,6 +8,7 @@ Spark's commit has written its ``_SUCCESS`` marker.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -55,12 +56,17 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for this session's job outputs.
 
     It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder
-    set on the SparkContext).  No machine-local fallback is taken: a job
-    that writes needs a folder every executor can reach.
+    set on the SparkContext).  Only a local-mode session without one gets a
+    fresh local folder, set as its checkpoint folder; on a cluster a job that
+    writes needs a folder every executor can reach, so it must be named.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="obitus-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

@@ -91,3 +91,40 @@ def test_quarantine_split(spark, tmp_path):
     bad = loads.quarantine_malformed_lines(spark, lines, str(tmp_path / "d"), str(tmp_path / "q"))
     assert sorted(r.reason for r in bad.collect()) == ["birth_after_death", "death_date", "empty", "length"]
     assert spark.read.parquet(str(tmp_path / "d")).count() == 2
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self.folder = None
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, path):
+        self.folder = "file:" + path
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Session:
+    """Stands in for a session with no checkpoint folder configured."""
+
+    def __init__(self, master):
+        self.conf = _Conf()
+        self.sparkContext = _Context(master)
+
+
+def test_work_root_without_a_configured_folder():
+    import pytest
+
+    from obitus.sources.storage import work_root
+
+    local = _Session("local[4]")
+    root = work_root(local)
+    assert root.startswith("file:") and work_root(local) == root
+    with pytest.raises(RuntimeError):
+        work_root(_Session("spark://cluster:7077"))
