@@ -7,7 +7,7 @@ DataFrame with the report's columns; nothing runs until it is used.
 Thresholds and sizes are keyword parameters with the library defaults.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from obitus.operators import approx, audit, duplicates, life_table, maps, population, reports
 from obitus.plans import tables as T
@@ -18,6 +18,11 @@ from obitus.sources.register import located, split_fixed_width
 
 # Register lines and records.
 
+def read_death_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of raw register lines, as read from Parquet."""
+    return T.death_lines(spark, folder)
+
+
 def scan_text_records(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines of the register text files, unchanged."""
     return T.register_text_lines(spark, folder).select("file_name", "value")
@@ -160,6 +165,22 @@ def rank_department_mean_age(spark: SparkSession, folder: str, k: int = reports.
     return reports.extremes(means, "mean_age", ["department"], k, ["department", "mean_age", "individuals"])
 
 
+def rank_extremes(spark: SparkSession, folder: str, k: int = reports.RANK_SIZE,
+                  min_count: int = reports.MIN_RECORDS) -> DataFrame:
+    """The four mean-age lists: highest and lowest places and departments.
+
+    ``level`` is ``commune`` or ``department`` and ``code`` the place code or
+    the department.
+    """
+    def level(name, ranking, key):
+        return ranking.select(F.lit(name).alias("level"), "side", "rank", F.col(key).alias("code"),
+                              "mean_age", "individuals")
+
+    communes = rank_commune_mean_age(spark, folder, k, min_count)
+    departments = rank_department_mean_age(spark, folder, k, min_count)
+    return level("commune", communes, "place_code").unionByName(level("department", departments, "department"))
+
+
 def deaths_by_department_year(spark: SparkSession, folder: str) -> DataFrame:
     """Located deaths per department and year of death."""
     return reports.deaths_by_department_year(T.death_records(spark, folder))

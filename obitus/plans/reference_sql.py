@@ -424,3 +424,13 @@ base AS (
     FROM monthly
 )
 SELECT department, year, month, deaths, baseline, deaths - baseline AS excess FROM base"""
+
+READ_DEATH_LINES_SQL = "SELECT file_name, value FROM death_lines"
+
+RANK_EXTREMES_SQL = (
+    "SELECT 'commune' AS level, side, rank, place_code AS code, mean_age, individuals FROM ("
+    + RANK_COMMUNE_MEAN_AGE_SQL
+    + ") UNION ALL SELECT 'department' AS level, side, rank, department AS code, mean_age, individuals FROM ("
+    + RANK_DEPARTMENT_MEAN_AGE_SQL
+    + ")"
+)

@@ -54,6 +54,8 @@ CASES = [
     ("life_expectancy_map_table", batch.life_expectancy_map_table, R.LIFE_EXPECTANCY_MAP_TABLE_SQL),
     ("mean_age_map_table", batch.mean_age_map_table, R.MEAN_AGE_MAP_TABLE_SQL),
     ("deaths_abroad_by_country", batch.deaths_abroad_by_country, R.DEATHS_ABROAD_BY_COUNTRY_SQL),
+    ("read_death_lines", batch.read_death_lines, R.READ_DEATH_LINES_SQL),
+    ("rank_extremes", batch.rank_extremes, R.RANK_EXTREMES_SQL),
     ("excess_deaths_by_month", batch.excess_deaths_by_month, R.EXCESS_DEATHS_BY_MONTH_SQL),
     ("ingest_death_records", stored.ingest_death_records, R.INGEST_DEATH_RECORDS_SQL),
     ("export_deaths_json", stored.export_deaths_json, R.EXPORT_DEATHS_JSON_SQL),
@@ -91,6 +93,13 @@ ALL_GROUPS = [
     ("rank_commune_mean_age", lambda s, f: batch.rank_commune_mean_age(s, f, min_count=0),
      R._extremes(R._mean_age("death_place_code", "death_place_code AS place_code", 0), "mean_age", "place_code",
                  "place_code, mean_age, individuals")),
+    ("rank_extremes", lambda s, f: batch.rank_extremes(s, f, k=3, min_count=0),
+     "SELECT 'commune' AS level, side, rank, place_code AS code, mean_age, individuals FROM ("
+     + R._extremes(R._mean_age("death_place_code", "death_place_code AS place_code", 0), "mean_age", "place_code",
+                   "place_code, mean_age, individuals", k=3)
+     + ") UNION ALL SELECT 'department' AS level, side, rank, department AS code, mean_age, individuals FROM ("
+     + R._extremes(R._mean_age("department", "department", 0), "mean_age", "department",
+                   "department, mean_age, individuals", k=3) + ")"),
     ("rank_department_mean_age", lambda s, f: batch.rank_department_mean_age(s, f, k=5, min_count=0),
      R._extremes(R._mean_age("department", "department", 0), "mean_age", "department",
                  "department, mean_age, individuals", k=5)),
