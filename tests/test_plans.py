@@ -56,3 +56,20 @@ def test_life_table_joins_aggregates_not_records(spark, sf001):
     # the match is an equi-join.
     assert "partial_count" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+GROUPED = [
+    "death_counts", "mean_age_by_commune", "mean_age_by_department", "places_per_department",
+    "duplicate_death_lines", "overlapping_files", "date_quality_breakdown", "death_file_audit",
+    "approx_median_age_by_department", "approx_distinct_places_by_department", "top_death_places",
+    "monthly_death_counts", "registration_lag",
+]
+
+
+@pytest.mark.parametrize("name", GROUPED)
+def test_grouped_reports_aggregate_before_the_shuffle(spark, sf001, name):
+    # A key holding a large share of the lines then costs one buffer per task.
+    plan = _plan(getattr(batch, name)(spark, sf001))
+    first_exchange = plan.rfind("Exchange hashpartitioning")
+    assert first_exchange > 0
+    assert "partial_" in plan[first_exchange:]
