@@ -92,3 +92,14 @@ def test_sex_blocks(spark):
     assert blocks == [(2020, "All", 2, 0, 4), (2020, "All", 3, 5, 9), (2020, "All", 4, 10, None), (2020, "Men", 6, 0, 4)]
     men = workbook.population_bands_by_sex(cells, blocks={"Men": 1}).collect()
     assert sorted((r.department, r.sex, r.population) for r in men) == [("01", 1, 480), ("02", 1, 3), ("971", 1, 9)]
+
+
+def test_csv_exports_with_windows_line_endings(spark, tmp_path):
+    folder = tmp_path / "sheets"
+    folder.mkdir()
+    (folder / "2021.csv").write_bytes(SAMPLE_CSV.replace("\n", "\r\n").encode("utf-8"))
+    cells = workbook.read_sheet_exports(spark, str(folder))
+    header = {r.col_no: r.cell for r in cells.filter("row_no = 4").collect()}
+    assert header[4] == "10 ans et plus" and header[6] == "0 à 4 ans"
+    assert not [r for r in cells.collect() if r.cell and "\r" in r.cell]
+    assert len(workbook.population_bands(cells).collect()) == 9
