@@ -128,3 +128,30 @@ def test_work_root_without_a_configured_folder():
     assert root.startswith("file:") and work_root(local) == root
     with pytest.raises(RuntimeError):
         work_root(_Session("spark://cluster:7077"))
+
+
+def test_refresh_replaces_stale_files_once(spark, tmp_path):
+    import datetime as dt
+
+    ledger, deaths = str(tmp_path / "ledger"), str(tmp_path / "deaths")
+    lines = _lines(spark)
+    loads.ingest_new_death_files(spark, lines, ledger, deaths)
+    before = spark.read.parquet(deaths).filter("file_name = 'deces-2020.txt'").count()
+    loaded_at = spark.read.parquet(ledger).agg(F.max("loaded_at")).first()[0]
+    # A made-up catalogue: deces-2020.txt republished just after its load.
+    catalogue = spark.createDataFrame(
+        [("deces-2020.txt", loaded_at + dt.timedelta(microseconds=1)), ("deces-2019.txt", dt.datetime(2000, 1, 1))],
+        "title string, last_modified timestamp",
+    )
+    republished = lines.filter("file_name <> 'deces-2020.txt'").unionByName(
+        lines_df(spark, [("deces-2020.txt", register_line(birth="19250101", death="20200301", place="03001"))])
+    )
+    first = loads.refresh_republished_files(spark, republished, ledger, catalogue, deaths)
+    assert [r.death_place_code for r in first.collect()] == ["03001"]
+    table = sorted(map(tuple, spark.read.parquet(deaths).drop(loads.LOAD_ID).collect()), key=str)
+    assert sum(1 for r in table if r[-1] == "deces-2020.txt") == 1 < before
+    assert sum(1 for r in table if r[-1] == "deces-2019.txt") == 2
+    # Running it again right after finds nothing stale and changes nothing.
+    assert loads.refresh_republished_files(spark, republished, ledger, catalogue, deaths).count() == 0
+    again = sorted(map(tuple, spark.read.parquet(deaths).drop(loads.LOAD_ID).collect()), key=str)
+    assert again == table
