@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from obitus.llm.decontamination import contaminated_documents
+from obitus.llm.personal import find_personal_data
+from obitus.llm.sentencepiece import encode_texts
 from obitus.llm.simhash import near_duplicate_texts
+from obitus.llm.urls import judge_urls
 from obitus.llm.vectors import near_duplicate_vectors
+from obitus.llm.warc import archive_pages, archived_pages
+from obitus.sources.storage import new_run_folder
+
+#: The crawl's rules: host, start of the path, verdict.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,6 +30,38 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
 
 
+def archived_page_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``pages`` to a web archive in the session's work folder and report
+    the records read back from it."""
+    path = new_run_folder(spark, "archive")
+    archive_pages(spark.read.parquet(f"{folder}/pages.parquet"), path)
+    return archived_pages(spark, path)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate texts of ``documents`` by fingerprint."""
     return near_duplicate_texts(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def document_tokens(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Tokens of the texts of ``documents``.  The model is that of the folder
+    named by ``TOKENIZER_DIR`` unless given."""
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return encode_texts(spark.read.parquet(f"{folder}/documents.parquet"), model_file)
+
+
+def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each URL of ``pages`` may be crawled."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), rules)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in the texts of ``documents``."""
+    return find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``documents`` that hold items of ``benchmark``."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return contaminated_documents(spark.read.parquet(f"{folder}/documents.parquet"), items)
