@@ -16,8 +16,10 @@ MIN_COVERAGE = 0.8
 NUMBER, NAME, UNIT, POINT = "", "", "", ""
 #: Characters of words: ASCII letters and digits, and all others but punctuation.
 WORD = r"A-Za-z0-9\u00C0-\u1FFF\u2070-\u2FFF\u3040-\uFFFF"
-#: A capitalised word after a word or a comma.
-NAME_PATTERN = r"[A-Z\u00C0-\u00DE](?<=[a-z0-9\u00DF-\u1FFF,;:]\s.)(?![A-Z\u00C0-\u00DE])[a-z\u00DF-\u1FFF]*+"
+#: A capitalised word after a word or a comma, with a few signs between them at most.
+NAME_PATTERN = (
+    r"[A-Z\u00C0-\u00DE](?<=[a-z0-9\u00DF-\u1FFF,;:]\s.)(?![A-Z\u00C0-\u00DE])[a-z\u00DF-\u1FFF]*+"
+)
 #: Words read as a unit after a number.
 UNITS = (
     "mm|cm|m|km|g|kg|mg|t|l|ml|s|ms|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inch(?:es)?"
@@ -44,9 +46,8 @@ def template_words(text: Column, keep_values: bool = False) -> Column:
         (rf"({NUMBER}[0-9{POINT}]*+)\s?({UNITS})(?![{WORD}])", f"$1 {UNIT}{unit}"),
     ]:
         valued = F.regexp_replace(valued, F.lit(pattern), F.lit(replacement))
-    return F.regexp_extract_all(
-        F.lower(F.when(text.rlike("[0-9]"), valued).otherwise(text)), F.lit(f"[{WORD}]++"), F.lit(0)
-    )
+    # single words are mostly ASCII, for which lower() is much faster than for whole texts
+    return F.transform(F.regexp_extract_all(valued, F.lit(f"[{WORD}]++"), F.lit(0)), F.lower)
 
 
 def _bare(words: Column) -> Column:
@@ -91,7 +92,7 @@ def benchmark_matches(
     ``WINDOW_WORDS`` words are too short to be recognised and are left out.
     """
     listed = items.select(F.col(item_id).alias("item"), F.col(item_text).cast("string").alias("text"))
-    windows = F.posexplode(_valued_windows(template_words(F.col("text"), keep_values=True))).alias("item_at", "at")
+    windows = F.posexplode_outer(_valued_windows(template_words(F.col("text"), keep_values=True))).alias("item_at", "at")
     asked = stored(
         listed.filter(F.col("item").isNotNull()).distinct().select("item", windows)
         .select("item", "item_at", "at.window", F.col("at.words").alias("asked")), "items",
@@ -101,12 +102,15 @@ def benchmark_matches(
         windows = F.broadcast(windows)
 
     text = F.col(text_col).cast("string")
-    hashes = docs.select(F.xxhash64(text).alias("text_hash"), F.explode(_windows(template_words(text))).alias("window"))
+    # two steps, so that the text is hashed once and not for each window
+    hashes = docs.select(F.xxhash64(text).alias("text_hash"), _windows(template_words(text)).alias("windows"))
+    hashes = hashes.select("text_hash", F.explode_outer("windows").alias("window"))
     likely = stored(hashes.join(windows, "window").select("text_hash").distinct(), "likely")
     texts = docs.select(text.alias("text")).withColumn("text_hash", F.xxhash64("text")).join(likely, "text_hash")
-    found = F.posexplode(_valued_windows(template_words(F.col("text"), keep_values=True))).alias("text_at", "at")
+    valued = _valued_windows(template_words(F.col("text"), keep_values=True))
     met = (
-        texts.select("text").distinct().select(F.md5("text").alias("text_key"), found)
+        texts.select("text").distinct().select(F.md5("text").alias("text_key"), valued.alias("windows"))
+        .select("text_key", F.posexplode_outer("windows").alias("text_at", "at"))
         .select("text_key", "text_at", "at.window", F.col("at.words").alias("told")).join(asked, "window")
     )
     return _consistent(met, asked, min_coverage)
