@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from obitus.llm.decontamination import contaminated_documents
+from obitus.llm.languages import identify_languages, learn_languages
 from obitus.llm.personal import find_personal_data
 from obitus.llm.sentencepiece import encode_texts
 from obitus.llm.simhash import near_duplicate_texts
@@ -65,3 +67,20 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The ``documents`` that hold items of ``benchmark``."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
     return contaminated_documents(spark.read.parquet(f"{folder}/documents.parquet"), items)
+
+
+def language_model(docs: DataFrame) -> dict:
+    """Learn from the documents with a language, but for a held-out quarter."""
+    return learn_languages(docs.filter(~_held_out(4, 2)))
+
+
+def _held_out(parts: int, rest: int) -> Column:
+    """Whether a document is kept from learning, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == rest, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Languages of the texts of ``documents``."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = identify_languages(docs, language_model(docs))
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", "spans")
