@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obitus.llm.decontamination import contaminated_documents
+from obitus.llm.language_model import learn_model, score_texts
 from obitus.llm.languages import identify_languages, learn_languages
 from obitus.llm.personal import find_personal_data
+from obitus.llm.quality import learn_quality, score_quality
 from obitus.llm.sentencepiece import encode_texts
 from obitus.llm.simhash import near_duplicate_texts
 from obitus.llm.urls import judge_urls
@@ -84,3 +86,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     found = identify_languages(docs, language_model(docs))
     return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", "spans")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of the texts of ``documents``, learned from ``labels`` but for a
+    held-out third."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    model = learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet").filter(~_held_out(3, 1)))
+    return score_quality(docs, model).select("doc_id", _held_out(3, 1).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of the texts of ``documents``, learned from all
+    but a held-out fifth."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    scored = score_texts(docs, learn_model(docs.filter(~_held_out(5, 1))))
+    return scored.withColumn("held_out", _held_out(5, 1))
