@@ -98,6 +98,24 @@ def load_model(model: bytes) -> Tokenizer:
     return tokenizer
 
 
+def decode_tokens(tokenizer: Tokenizer, pieces: list[str | None], ids: list[int]) -> str:
+    """The text of token ids.  ``pieces`` (see ``piece_texts``) spares the
+    library's slower decoder where no token stands for a single byte."""
+    try:
+        text = "".join([pieces[k] for k in ids])
+    except TypeError:
+        return tokenizer.decode(ids, skip_special_tokens=False)
+    return text[1:] if text[:1] == " " and pieces[-1] == " " else text
+
+
+def piece_texts(model: bytes) -> list[str | None]:
+    """Text of each piece with plain spaces, null for bytes; at the end a space
+    if the model puts one before each text."""
+    pieces, _, normaliser = _pieces(model)
+    texts = [None if kind == BYTE else text.replace(SPACE, " ") for text, _, kind in pieces]
+    return [*texts, " " if normaliser.get(3, 1) else ""]
+
+
 def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode whole texts with a SentencePiece model and decode them again.
 
@@ -112,7 +130,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        tokenizer = load_model(model)
+        tokenizer, pieces = load_model(model), piece_texts(model)
         for batch in batches:
             texts, start = batch["text"].to_pylist(), 0
             while start < len(texts):
@@ -121,8 +139,9 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                     size += len(texts[end])
                     end += 1
                 part = texts[start:end]
-                ids = [x.ids if text else [] for x, text in zip(tokenizer.encode_batch_fast(part, add_special_tokens=False), part)]
-                back = tokenizer.decode_batch(ids, skip_special_tokens=False)
+                found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
+                ids = [x.ids if text else [] for x, text in zip(found, part, strict=True)]
+                back = [decode_tokens(tokenizer, pieces, x) for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"][start:end], pa.array(ids, pa.list_(pa.int32())), pa.array([a == b for a, b in zip(back, part)])],
                     names=["id", "token_ids", "restored"],
