@@ -9,7 +9,7 @@ CLOSED_BAND_PATTERN = "([0-9]+) à ([0-9]+) ans"
 # Header of the open last band, e.g. "95 ans et plus".
 OPEN_BAND_PATTERN = "([0-9]+) ans et plus"
 # A numeric cell: digits with an optional decimal part, e.g. 1234, 1234.0, 500.7.
-NUMBER_PATTERN = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def parse_age_band(header) -> Column:

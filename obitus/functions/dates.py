@@ -21,7 +21,7 @@ REGISTER_DATE_FORMAT = "yyyyMMdd"
 def is_eight_digits(text) -> Column:
     """True when the text is exactly eight ASCII digits."""
     t = as_column(text)
-    return (F.length(t) == 8) & t.rlike("^[0-9]+$")
+    return (F.length(t) == 8) & t.rlike(r"^[0-9]+\z")
 
 
 def register_date(text, unknown_prefix: str = UNKNOWN_DATE_PREFIX) -> Column:

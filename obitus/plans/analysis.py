@@ -46,7 +46,8 @@ def analysis_run(spark: SparkSession, lines: DataFrame, bands: DataFrame, outlin
                  min_count: int = reports.MIN_RECORDS, k: int = reports.RANK_SIZE) -> DataFrame:
     """Run every report into tables under ``out``; returns ``report, rows``."""
     deaths = loads.ingest_death_records(spark, lines, f"{out}/deaths")
-    stored_bands = loads.ingest_population_bands(spark, bands, f"{out}/population_bands")
+    write_parquet(bands, f"{out}/population_bands")
+    stored_bands = spark.read.parquet(f"{out}/population_bands")
     sums_path = f"{out}/place_sums"
     write_parquet(place_sums(deaths), sums_path)
     sums = spark.read.parquet(sums_path)

@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from obitus.operators import audit, duplicates, life_table
 from obitus.sources import catalogue
-from obitus.sources.register import FIELD_NAMES, RECORD_SCHEMA, parse_deaths
+from obitus.sources.register import FIELD_NAMES, RECORD_SCHEMA, parse_deaths, register_lines
 from obitus.sources.storage import (
-    is_complete,
     latest_version,
     materialize_once,
+    path_exists,
     read_json_lines,
     version_path,
     write_json_lines,
@@ -110,8 +110,8 @@ def quarantine_malformed_lines(spark: SparkSession, lines: DataFrame, deaths_pat
 # Incremental loads.
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    """The ledger of loaded files, empty when none was written yet."""
-    if is_complete(spark, ledger_path):
+    """The ledger of loaded files, empty when its path does not exist."""
+    if path_exists(spark, ledger_path):
         return spark.read.parquet(ledger_path)
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
@@ -206,6 +206,7 @@ def start_death_counts(spark: SparkSession, lines: DataFrame, counts_path: str)
     """First version of the stored count table, over ``lines``, which also
     records the files it includes.  A no-op when a version exists."""
     if latest_version(spark, counts_path, "/" + INCLUDED) is None:
+        lines = register_lines(lines)
         counts = life_table.death_counts(parse_deaths(lines))
         _write_count_version(spark, counts_path, 0, counts, lines)
     return read_death_counts(spark, counts_path)
@@ -223,7 +224,7 @@ def merge_death_counts(spark: SparkSession, lines: DataFrame, counts_path: str)
     if version is None:
         return start_death_counts(spark, lines, counts_path)
     included = _included_files(spark, counts_path, version)
-    new_lines = lines.join(included, "file_name", "left_anti")
+    new_lines = register_lines(lines).join(included, "file_name", "left_anti")
     new_files = new_lines.select("file_name").distinct()
     if new_files.isEmpty():
         return read_death_counts(spark, counts_path)

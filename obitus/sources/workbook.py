@@ -17,9 +17,9 @@ HEADER_ROW = 4
 CODE_COLUMN = 0
 FIRST_BAND_COLUMN = 2
 # A department row's code: ASCII digits only, so "2A" and labels are dropped.
-DEPARTMENT_CODE_PATTERN = "^[0-9]+$"
+DEPARTMENT_CODE_PATTERN = r"^[0-9]+\z"
 # A year sheet is named by its year; other sheets (the notes) are skipped.
-YEAR_SHEET_PATTERN = "^[0-9]+$"
+YEAR_SHEET_PATTERN = r"^[0-9]+\z"
 # Header text of a block total column.
 TOTAL_HEADER = "Total"
 
@@ -132,12 +132,12 @@ def population_bands(cells: DataFrame, header_row: int = HEADER_ROW, code_patter
     )
 
 
-# Widest sheet read from a CSV export; cells beyond it are not read.
-MAX_SHEET_COLUMNS = 256
+# A comma between the cells of a CSV line: an even number of quotes follows.
+CELL_COMMA = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
 SHEET_EXPORT_SUFFIX = ".csv"
 
 
-def read_sheet_exports(spark, folder: str, max_columns: int = MAX_SHEET_COLUMNS) -> DataFrame:
+def read_sheet_exports(spark, folder: str) -> DataFrame:
     """Read a workbook exported as one CSV file per sheet into cells:
     ``sheet, row_no, col_no, cell`` with zero-based positions.
 
@@ -152,17 +152,12 @@ def read_sheet_exports(spark, folder: str, max_columns: int = MAX_SHEET_COLUMNS)
         F.regexp_replace(F.url_decode(F.col("_metadata.file_name")), "[.]csv$", "").alias("sheet"),
         F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")).alias("row_no", "line"),
     )
-    schema = ", ".join(f"c{i} string" for i in range(max_columns))
-    parsed = named.select(
+    plain = F.regexp_replace(F.regexp_replace("quoted", '^"|"\\z', ""), '""', '"')
+    cells = named.select(
         "sheet",
         F.col("row_no").cast("int").alias("row_no"),
-        F.from_csv("line", schema).alias("fields"),
-    )
-    cells = parsed.select(
-        "sheet",
-        "row_no",
-        F.posexplode(F.array(*[F.col("fields")[f"c{i}"] for i in range(max_columns)])).alias("col_no", "cell"),
-    )
+        F.posexplode(F.split("line", CELL_COMMA, -1)).alias("col_no", "quoted"),
+    ).withColumn("cell", F.nullif(F.when(F.col("quoted").startswith('"'), plain).otherwise(F.col("quoted")), F.lit("")))
     last = F.max(F.when(F.col("cell").isNotNull(), F.col("col_no"))).over(
         Window.partitionBy("sheet", "row_no")
     )

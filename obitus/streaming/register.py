@@ -33,6 +33,8 @@ LINE_SCHEMA = "file_name string, value string"
 RECORDS_WITH_FILE_SCHEMA = "file_name string, " + RECORD_SCHEMA
 # Partition column of batch-keyed outputs.
 BATCH_COLUMN = "batch_id"
+# Age up to which arriving files are read: all of them, whatever their date.
+MAX_FILE_AGE = "36500d"
 
 
 def register_line_stream(spark: SparkSession, landing: str, fmt: str = "text",
@@ -43,7 +45,8 @@ def register_line_stream(spark: SparkSession, landing: str, fmt: str = "text",
     name taken from the file itself; ``fmt="parquet"`` reads line tables
     that carry ``file_name`` (as a column or a ``file_name=`` partition).
     """
-    reader = spark.readStream
+    # by default Spark skips files a week older than the newest one it has read
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "text":
@@ -159,7 +162,7 @@ def quarantine_stream(spark: SparkSession, lines: DataFrame, deaths_path: str, q
                       checkpoint: str) -> DataFrame:
     """Validate arriving lines: valid records to the deaths table, malformed
     lines with their reason to the quarantine.  Returns the quarantine."""
-    classified = audit.classify_lines(register_lines(lines))
+    classified = audit.classify_lines(lines)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).persist()
