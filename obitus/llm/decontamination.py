@@ -18,7 +18,7 @@ NUMBER, NAME, UNIT, POINT = "", "", "", ""
 WORD = r"A-Za-z0-9\u00C0-\u1FFF\u2070-\u2FFF\u3040-\uFFFF"
 #: A capitalised word after a word or a comma, with a few signs between them at most.
 NAME_PATTERN = (
-    r"[A-Z\u00C0-\u00DE](?<=[a-z0-9\u00DF-\u1FFF,;:]\s.)(?![A-Z\u00C0-\u00DE])[a-z\u00DF-\u1FFF]*+"
+    r"[A-Z\u00C0-\u00DE](?<=[a-z0-9\u00DF-\u1FFF,;:][#$%&*|_]{0,4}\s.)(?![A-Z\u00C0-\u00DE])[a-z\u00DF-\u1FFF]*+"
 )
 #: Words read as a unit after a number.
 UNITS = (
