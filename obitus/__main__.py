@@ -2,12 +2,15 @@
 
     python -m obitus REPORT DATA_FOLDER OUTPUT [--format parquet|json]
     python -m obitus analysis DATA_FOLDER OUTPUT_FOLDER
+    python -m obitus store RAW_FOLDER DATA_FOLDER [--sheets SHEET_FOLDER]
     python -m obitus --list
 
 REPORT is a function of ``obitus.plans.batch`` (``--list`` shows them).
 The output is written with Spark, replacing any previous one.  ``analysis``
 runs the full analysis (stored deaths and bands, quality counts, means,
 rankings, life expectancy, map tables) into tables under OUTPUT_FOLDER.
+``store`` turns register text files and the workbook's sheets, exported as CSV
+files into the same or another folder, into the tables the reports read.
 """
 
 import argparse
@@ -16,7 +19,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from obitus.plans import analysis, batch, tables
+from obitus.plans import analysis, batch, loads, tables
+
+
+# Commands besides the reports.
+JOBS = ["analysis", "store"]
 
 
 def reports() -> dict:
@@ -31,16 +38,20 @@ def main(argv=None) -> int:
     parser.add_argument("data_folder", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    parser.add_argument("--sheets", help="folder of the sheet exports, if not RAW_FOLDER")
     parser.add_argument("--list", action="store_true", help="list the reports")
     args = parser.parse_args(argv)
     available = reports()
     if args.list:
-        print("\n".join(sorted(available) + ["analysis"]))
+        print("\n".join(sorted(available) + JOBS))
         return 0
-    if not (args.report and args.data_folder and args.output) or args.report not in [*available, "analysis"]:
+    if not (args.report and args.data_folder and args.output) or args.report not in [*available, *JOBS]:
         parser.print_help()
         return 2
     spark = SparkSession.builder.appName(f"obitus {args.report}").getOrCreate()
+    if args.report == "store":
+        loads.store_raw_files(spark, args.data_folder, args.sheets or args.data_folder, args.output)
+        return 0
     if args.report == "analysis":
         contents = analysis.analysis_run(
             spark,

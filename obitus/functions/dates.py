@@ -14,9 +14,6 @@ from obitus.functions._util import as_column
 # A register date that starts with this text has an unknown year.
 UNKNOWN_DATE_PREFIX = "0000"
 
-# Register dates are written as year, month and day without separators.
-REGISTER_DATE_FORMAT = "yyyyMMdd"
-
 
 def is_eight_digits(text) -> Column:
     """True when the text is exactly eight ASCII digits."""
@@ -24,6 +21,13 @@ def is_eight_digits(text) -> Column:
     return (F.length(t) == 8) & t.rlike(r"^[0-9]+\z")
 
 
+def _calendar_day(text: Column) -> Column:
+    """The day that eight digits name, or NULL.  A cast of ISO text costs less
+    than a parser with a pattern."""
+    parts = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    return F.when(~text.startswith("0000"), parts.try_cast("date"))
+
+
 def register_date(text, unknown_prefix: str = UNKNOWN_DATE_PREFIX) -> Column:
     """Read a register date text as a DATE, or NULL when it is not a real date.
 
@@ -32,7 +36,7 @@ def register_date(text, unknown_prefix: str = UNKNOWN_DATE_PREFIX) -> Column:
     """
     t = as_column(text)
     readable = is_eight_digits(t) & ~t.startswith(unknown_prefix)
-    return F.when(readable, F.try_to_date(t, REGISTER_DATE_FORMAT))
+    return F.when(readable, _calendar_day(t))
 
 
 def date_kind(text, unknown_prefix: str = UNKNOWN_DATE_PREFIX) -> Column:
@@ -48,6 +52,6 @@ def date_kind(text, unknown_prefix: str = UNKNOWN_DATE_PREFIX) -> Column:
         .when(t.startswith(unknown_prefix), F.lit("unknown"))
         .when(~is_eight_digits(t), F.lit("other"))
         .when((F.substring(t, 5, 2) == "00") | (F.substring(t, 7, 2) == "00"), F.lit("partial"))
-        .when(F.try_to_date(t, REGISTER_DATE_FORMAT).isNull(), F.lit("impossible"))
+        .when(_calendar_day(t).isNull(), F.lit("impossible"))
         .otherwise(F.lit("valid"))
     )

@@ -201,26 +201,32 @@ def excess_deaths_by_month(records: DataFrame, baseline_years: int = BASELINE_YE
     """Located deaths per department and calendar month, against the mean of
     the same month over the ``baseline_years`` previous years.
 
-    A previous year without a death in that month counts as zero.  The
-    baseline is NULL until the register has run for ``baseline_years`` years
-    before the month, so early months are not compared with a short history.
-    The window is keyed by (department, month), a few dozen years each.
+    Each department has a row for every month between the register's first and
+    last death, with 0 where nobody died.  The baseline is NULL until the
+    register has run for ``baseline_years`` years before the month, so early
+    months are not compared with a short history.  The months of a department
+    are few enough to stand in one map.
     """
-    dated = located(records).select(
-        department_of("death_place_code").alias("department"),
-        F.year("death_date").alias("year"),
-        F.month("death_date").alias("month"),
-        "death_date",
+    dated = located(records).filter(F.col("death_date").isNotNull()).select(
+        department_of("death_place_code").alias("department"), F.trunc("death_date", "month").alias("start")
     )
+    counts = dated.groupBy("department", "start").agg(F.count(F.lit(1)).alias("deaths"))
+    by_start = F.map_from_entries(F.collect_list(F.struct("start", "deaths"))).alias("by_start")
+    span = dated.agg(F.struct(F.min("start").alias("first"), F.max("start").alias("last"))).scalar()
     monthly = (
-        dated.groupBy("department", "year", "month")
-        .agg(F.count("death_date").alias("deaths"))
-        .filter(F.col("deaths") > 0)
+        counts.groupBy("department").agg(by_start).withColumn("span", span)
+        .select("*", F.explode(F.sequence("span.first", "span.last", F.expr("interval 1 month"))).alias("start"))
+        .select(
+            "department",
+            F.year("start").alias("year"),
+            F.month("start").alias("month"),
+            F.coalesce(F.try_element_at("by_start", F.col("start")), F.lit(0)).alias("deaths"),
+            F.year("span.first").alias("first_year"),
+        )
     )
-    first_year = monthly.agg(F.min("year")).scalar()
     previous = Window.partitionBy("department", "month").orderBy("year").rangeBetween(-baseline_years, -1)
     baseline = F.when(
-        F.col("year") - baseline_years >= first_year,
+        F.col("year") - baseline_years >= F.col("first_year"),
         F.coalesce(F.sum("deaths").over(previous), F.lit(0)) / F.lit(baseline_years),
     )
     return monthly.select("department", "year", "month", "deaths", baseline.alias("baseline")).withColumn(

@@ -6,7 +6,7 @@ Every job is safe to rerun after a stop at any point:
 
 * whole-table writes replace the previous table, and a table counts as
   complete only with its ``_SUCCESS`` marker;
-* the deaths table of incremental loads is partitioned by ``file_name`` and
+* the deaths table is partitioned by ``file_name`` and
   written with dynamic partition overwrite, so loading a file again replaces
   its partition instead of adding its lines twice; the ledger is appended
   only after the data is committed, so a stop in between makes the rerun
@@ -18,14 +18,17 @@ Every job is safe to rerun after a stop at any point:
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from obitus.operators import audit, duplicates, life_table
+from obitus.plans.tables import DEATH_LINES, POPULATION_CELLS
 from obitus.sources import catalogue
-from obitus.sources.register import FIELD_NAMES, RECORD_SCHEMA, parse_deaths, register_lines
+from obitus.sources.register import FIELD_NAMES, RECORD_SCHEMA, parse_deaths, register_lines, scan_text_records
 from obitus.sources.storage import (
     latest_version,
+    list_folders,
     materialize_once,
     path_exists,
     read_json_lines,
@@ -33,11 +36,12 @@ from obitus.sources.storage import (
     write_json_lines,
     write_parquet,
 )
+from obitus.sources.workbook import read_sheet_exports
 
 LEDGER_SCHEMA = "file_name string, loaded_at timestamp"
 # Column tagging the rows written by one run of an incremental load.
 LOAD_ID = "load_id"
-# The deaths table of incremental loads, partitioned by file_name.
+# The deaths table, partitioned by file_name.
 LOADED_DEATHS_SCHEMA = f"{RECORD_SCHEMA}, {LOAD_ID} string, file_name string"
 # JSON copies sit next to their table, with this suffix.
 JSON_SUFFIX = ".json"
@@ -50,15 +54,23 @@ BANDS_JSON_SCHEMA = "year int, department string, age_from int, age_to int, popu
 
 def ingest_death_records(spark: SparkSession, lines: DataFrame, deaths_path: str, json_path: str | None = None) -> DataFrame:
     """Parse register lines into the deaths table, replacing any previous
-    one; optionally also write a JSON Lines copy.  Returns the stored table."""
-    records = parse_deaths(lines)
-    write_parquet(records, deaths_path)
-    stored = spark.read.parquet(deaths_path)
+    one; optionally also write a JSON Lines copy.  Returns the stored records.
+
+    The table has the layout of incremental loads, which can go on from it."""
+    _write_file_partitions(_loadable_records(lines, uuid.uuid4().hex), deaths_path, "static")
+    stored = read_loaded_deaths(spark, deaths_path).select(*FIELD_NAMES)
     if json_path:
         write_json_lines(stored, json_path)
     return stored
 
 
+def store_raw_files(spark: SparkSession, register_folder: str, sheet_folder: str, folder: str) -> None:
+    """Store register text files and a workbook's sheet exports as the tables
+    ``death_lines`` and ``population_cells`` of a data folder."""
+    write_parquet(scan_text_records(spark, register_folder), f"{folder.rstrip('/')}/{DEATH_LINES}.parquet")
+    write_parquet(read_sheet_exports(spark, sheet_folder), f"{folder.rstrip('/')}/{POPULATION_CELLS}.parquet")
+
+
 def export_deaths_json(spark: SparkSession, records: DataFrame, json_path: str) -> DataFrame:
     """Write death records as JSON Lines (dates ``yyyy-MM-dd``), replacing any
     previous copy, and return the copy as read back."""
@@ -116,38 +128,62 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
-def _write_file_partitions(records: DataFrame, deaths_path: str) -> None:
+def _loadable_records(lines: DataFrame, load_id: str) -> DataFrame:
+    return parse_deaths(lines, keep=["file_name"]).withColumn(LOAD_ID, F.lit(load_id))
+
+
+def _write_file_partitions(records: DataFrame, deaths_path: str, overwrite: str = "dynamic") -> None:
+    """Replace the partitions of the records' files, or with ``static`` the whole table."""
     (
         records.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", overwrite)
         .partitionBy("file_name")
         .parquet(deaths_path)
     )
 
 
+def _empty_file_partitions(spark: SparkSession, deaths_path: str, names: set[str | None]) -> None:
+    """Overwrite the partitions of files that have no lines any more with no rows."""
+    nothing = spark.createDataFrame([], f"{RECORD_SCHEMA}, {LOAD_ID} string")
+    for folder in list_folders(spark, deaths_path):
+        if unquote(folder.removeprefix("file_name=")) in names:
+            write_parquet(nothing, f"{deaths_path.rstrip('/')}/{folder}")
+
+
+def _file_names(files: DataFrame) -> list[str | None]:
+    """Distinct file names, read from their column alone."""
+    return [row.file_name for row in files.select("file_name").distinct().collect()]
+
+
+def _of_files(rows: DataFrame, names: list[str | None]) -> DataFrame:
+    """The rows of the named files, as a filter that reaches the scan."""
+    named = F.col("file_name").isin([name for name in names if name is not None])
+    return rows.filter(named | F.col("file_name").isNull() if None in names else named)
+
+
 def read_loaded_deaths(spark: SparkSession, deaths_path: str) -> DataFrame:
     """The deaths table of incremental loads, with ``file_name`` first."""
     table = spark.read.schema(LOADED_DEATHS_SCHEMA).parquet(deaths_path)
     return table.select("file_name", *FIELD_NAMES, LOAD_ID)
 
 
-def _committed(spark: SparkSession, deaths_path: str, load_id: str) -> DataFrame:
-    return read_loaded_deaths(spark, deaths_path).filter(F.col(LOAD_ID) == load_id)
-
-
-def _record_loads(spark: SparkSession, loaded: DataFrame, ledger_path: str) -> None:
-    rows = loaded.select("file_name").distinct().select("file_name", F.current_timestamp().alias("loaded_at"))
-    rows.write.mode("append").parquet(ledger_path)
+def _record_loads(spark: SparkSession, names: list[str | None], ledger_path: str) -> None:
+    rows = spark.createDataFrame([(name,) for name in names], "file_name string")
+    rows.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(ledger_path)
 
 
-def _replace_files(spark: SparkSession, lines: DataFrame, deaths_path: str, ledger_path: str) -> DataFrame:
-    """Parse ``lines`` into the partitions of their files, then record the
-    loads; returns the records written by this run."""
+def _replace_files(spark: SparkSession, lines: DataFrame, names: list[str | None], deaths_path: str,
+                   ledger_path: str) -> DataFrame:
+    """Parse the lines of the named files into their partitions, then record
+    the loads; returns the records written by this run."""
     load_id = uuid.uuid4().hex
-    records = parse_deaths(lines, keep=["file_name"]).withColumn(LOAD_ID, F.lit(load_id))
-    _write_file_partitions(records, deaths_path)
-    _record_loads(spark, _committed(spark, deaths_path, load_id), ledger_path)
-    return _committed(spark, deaths_path, load_id).drop(LOAD_ID)
+    _write_file_partitions(_loadable_records(_of_files(lines, names), load_id), deaths_path)
+    written = _of_files(read_loaded_deaths(spark, deaths_path), names).filter(F.col(LOAD_ID) == load_id)
+    if emptied := set(names) - set(_file_names(written)):
+        _empty_file_partitions(spark, deaths_path, emptied)
+        written = _of_files(read_loaded_deaths(spark, deaths_path), names).filter(F.col(LOAD_ID) == load_id)
+    _record_loads(spark, names, ledger_path)
+    return written.drop(LOAD_ID)
 
 
 def ingest_new_death_files(spark: SparkSession, lines: DataFrame, ledger_path: str, deaths_path: str) -> DataFrame:
@@ -160,21 +196,20 @@ def ingest_new_death_files(spark: SparkSession, lines: DataFrame, ledger_path: s
     file's partition rather than add its lines again.
     """
     loaded = read_ledger(spark, ledger_path).select("file_name").distinct()
-    new_lines = lines.join(loaded, "file_name", "left_anti")
-    return _replace_files(spark, new_lines, deaths_path, ledger_path)
+    new = _file_names(lines.select("file_name").distinct().join(loaded, "file_name", "left_anti"))
+    return _replace_files(spark, lines, new, deaths_path, ledger_path)
 
 
 def refresh_republished_files(spark: SparkSession, lines: DataFrame, ledger_path: str, catalogue_df: DataFrame,
                               deaths_path: str) -> DataFrame:
     """Replace the records of files republished after their latest load.
 
-    Stale files' partitions are overwritten with their current lines and the
-    new load time is recorded, so running it again right after finds
-    nothing stale.  Returns the current records of the stale files.
+    Stale files' partitions are overwritten with their current lines, or
+    emptied if there are none, and the new load time is recorded, so running it
+    again right after finds nothing stale.  Returns the current records of the stale files.
     """
     stale = catalogue.stale_files(read_ledger(spark, ledger_path), catalogue_df)
-    stale_lines = lines.join(stale, "file_name", "left_semi")
-    return _replace_files(spark, stale_lines, deaths_path, ledger_path)
+    return _replace_files(spark, lines, _file_names(stale), deaths_path, ledger_path)
 
 
 # Stored death counts, merged incrementally.
@@ -224,16 +259,16 @@ def merge_death_counts(spark: SparkSession, lines: DataFrame, counts_path: str)
     if version is None:
         return start_death_counts(spark, lines, counts_path)
     included = _included_files(spark, counts_path, version)
-    new_lines = register_lines(lines).join(included, "file_name", "left_anti")
-    new_files = new_lines.select("file_name").distinct()
-    if new_files.isEmpty():
+    names = _file_names(register_lines(lines).select("file_name").distinct().join(included, "file_name", "left_anti"))
+    if not names:
         return read_death_counts(spark, counts_path)
     current = spark.read.parquet(version_path(counts_path, version) + "/" + COUNTS)
-    added = life_table.death_counts(parse_deaths(new_lines))
+    added = life_table.death_counts(parse_deaths(_of_files(lines, names)))
     merged = (
         current.unionByName(added)
         .groupBy(*life_table.COUNT_KEYS)
         .agg(F.sum("deaths").alias("deaths"))
     )
+    new_files = spark.createDataFrame([(name,) for name in names], "file_name string")
     _write_count_version(spark, counts_path, version + 1, merged, included.unionByName(new_files))
     return read_death_counts(spark, counts_path)

@@ -414,8 +414,12 @@ FROM located WHERE starts_with(death_place_code, '99') GROUP BY ALL"""
 
 EXCESS_DEATHS_BY_MONTH_SQL = _with(_RECORDS) + """
 , monthly AS (
-    SELECT department, year, month(death_date) AS month, count(death_date) AS deaths
-    FROM located GROUP BY ALL HAVING count(death_date) > 0
+    SELECT department, year(start) AS year, month(start) AS month, coalesce(deaths, 0) AS deaths
+    FROM (SELECT DISTINCT department FROM located WHERE death_date IS NOT NULL)
+    CROSS JOIN (SELECT CAST(unnest(generate_series(min(date_trunc('month', death_date)),
+        max(date_trunc('month', death_date)), INTERVAL 1 MONTH)) AS DATE) AS start FROM located)
+    LEFT JOIN (SELECT department, CAST(date_trunc('month', death_date) AS DATE) AS start, count(*) AS deaths
+        FROM located GROUP BY ALL) USING (department, start)
 ),
 base AS (
     SELECT *, CASE WHEN year - 5 >= (SELECT min(year) FROM monthly)

@@ -1,6 +1,7 @@
 """Write jobs: round trips, reuse of complete tables, and reruns that add
 nothing twice."""
 
+import datetime as dt
 import json
 import os
 
@@ -131,8 +132,6 @@ def test_work_root_without_a_configured_folder():
 
 
 def test_refresh_replaces_stale_files_once(spark, tmp_path):
-    import datetime as dt
-
     ledger, deaths = str(tmp_path / "ledger"), str(tmp_path / "deaths")
     lines = _lines(spark)
     loads.ingest_new_death_files(spark, lines, ledger, deaths)
@@ -155,3 +154,34 @@ def test_refresh_replaces_stale_files_once(spark, tmp_path):
     assert loads.refresh_republished_files(spark, republished, ledger, catalogue, deaths).count() == 0
     again = sorted(map(tuple, spark.read.parquet(deaths).drop(loads.LOAD_ID).collect()), key=str)
     assert again == table
+
+
+def test_full_load_new_files_and_refresh_share_one_table(spark, tmp_path):
+    deaths, ledger = str(tmp_path / "deaths"), str(tmp_path / "ledger")
+    old = [("deces-2018.txt", register_line(place="01004")), ("deces-2019.txt", register_line(place="02001"))]
+    assert loads.ingest_death_records(spark, lines_df(spark, old), deaths).count() == 2
+    spark.createDataFrame(
+        [(name, dt.datetime(2020, 1, 1)) for name, _ in old], loads.LEDGER_SCHEMA
+    ).write.parquet(ledger)
+    lines = lines_df(spark, [*old, ("deces-2020.txt", register_line(place="03001"))])
+    added = loads.ingest_new_death_files(spark, lines, ledger, deaths)
+    assert [r.death_place_code for r in added.collect()] == ["03001"]
+    assert loads.read_loaded_deaths(spark, deaths).count() == 3
+    # A made-up catalogue: deces-2018.txt was republished without any line.
+    catalogue = spark.createDataFrame(
+        [("deces-2018.txt", dt.datetime(2021, 1, 1))], "title string, last_modified timestamp"
+    )
+    rest = lines.filter("file_name <> 'deces-2018.txt'")
+    assert loads.refresh_republished_files(spark, rest, ledger, catalogue, deaths).count() == 0
+    left = loads.read_loaded_deaths(spark, deaths).select("file_name").collect()
+    assert sorted(r.file_name for r in left) == ["deces-2019.txt", "deces-2020.txt"]
+    assert spark.read.parquet(ledger).filter("file_name = 'deces-2018.txt'").count() == 2
+
+
+def test_only_lines_of_wanted_files_are_scanned(spark, tmp_path, capsys):
+    path = str(tmp_path / "lines")
+    lines_df(spark, [("a.txt", "1"), ("b.txt", "2")]).write.parquet(path)
+    wanted = loads._of_files(spark.read.parquet(path), ["a.txt"])
+    assert [r.value for r in wanted.collect()] == ["1"]
+    wanted.explain("formatted")
+    assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,a.txt)]" in capsys.readouterr().out

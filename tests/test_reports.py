@@ -111,3 +111,12 @@ def test_feature_collection_file(spark, tmp_path):
 
     assert json.loads(rows[0].geometry) == {"type": "Point", "coordinates": [1, 2]}
     assert rows[1].geometry is None
+
+
+def test_months_without_deaths_have_a_row(spark):
+    deaths = [("01004", D(2020, 1, 15)), ("01004", D(2020, 3, 2)), ("02001", D(2020, 2, 1))]
+    records = _records(spark, [(place, D(1950, 1, 1), day, 1) for place, day in deaths])
+    found = reports.excess_deaths_by_month(records).orderBy("department", "month").collect()
+    assert [(r.department, r.month, r.deaths) for r in found] == [
+        ("01", 1, 1), ("01", 2, 0), ("01", 3, 1), ("02", 1, 0), ("02", 2, 1), ("02", 3, 0),
+    ]
