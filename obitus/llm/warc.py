@@ -17,6 +17,8 @@ MAGIC = b"\x1f\x8b\x08"
 EMPTY_MEMBER = MAGIC + bytes(6) + b"\xff\x03" + bytes(9)
 #: Bytes of a range that one task scans, and bytes read and inflated at a time.
 RANGE_BYTES = 32 << 20
+#: Most tasks that read an archive; each takes several ranges of a larger one.
+READ_TASKS = 20_000
 READ_BYTES, PIECE_BYTES = 1 << 20, 1 << 14
 RECORDS = (
     "record_id string, record_type string, url string, refers_to string, payload_bytes long, payload_digest string, "
@@ -86,7 +88,9 @@ def read_archive(spark: SparkSession, path: str, payloads: bool = True, range_by
     """
     files = spark.read.format("binaryFile").load(path).filter("length > 0").select("path", "length")
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long"))
-    ranges = files.select("path", F.explode(starts).alias("start")).repartition("path", "start")
+    ranges = files.select("path", F.explode(starts).alias("start"))
+    # a given number keeps adaptive execution from merging these few bytes, and so all reading, into one task
+    ranges = ranges.repartition(max(1, min(ranges.count(), READ_TASKS)))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(f.split()[0], {"long": pa.int64(), "binary": pa.binary()}.get(f.split()[1], pa.string()))
