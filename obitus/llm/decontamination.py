@@ -83,8 +83,9 @@ def benchmark_matches(
     at least ``min_coverage``.
 
     Windows of template words are looked up by a hash join.  Where they match,
-    the placeholders' values are compared: a window run counts only if each
-    value of the item stands for one and the same value in the text throughout.
+    the values of names and units are compared: in a run of windows each value
+    of the item stands for the text's most frequent value at its places, and
+    windows with another one don't count.  Each number may change by itself.
     So a question with other numbers or names is found, but not a text that
     merely has the same form.
 
@@ -117,15 +118,19 @@ def benchmark_matches(
 
 
 def _consistent(met: DataFrame, asked: DataFrame, min_coverage: float) -> DataFrame:
-    values = F.filter(F.arrays_zip("asked", "told"), lambda pair: pair["asked"].rlike(f"^[{NUMBER}-{UNIT}]"))
+    slots = F.filter(
+        F.transform(F.arrays_zip("asked", "told"), lambda pair, k: F.struct(
+            (F.col("item_at") + k).alias("at"), pair["asked"].alias("asked"), pair["told"].alias("told")
+        )),
+        lambda slot: slot["asked"].rlike(f"^[{NAME}{UNIT}]"),
+    )
     runs = (
-        met.select("text_key", "item", "item_at", (F.col("text_at") - F.col("item_at")).alias("offset"), values.alias("pairs"))
+        met.select("text_key", "item", "item_at", (F.col("text_at") - F.col("item_at")).alias("offset"), slots.alias("slots"))
         .groupBy("text_key", "item", "offset")
-        .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-        .filter(F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"]))))
+        .agg(F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"))
     )
     sizes = asked.groupBy("item").agg(F.count_distinct("item_at").alias("windows"))
-    found = runs.select("text_key", "item", F.explode("places").alias("place")).distinct()
+    found = runs.select("text_key", "item", F.explode(_agreeing(F.col("places"), F.col("slots"))).alias("place")).distinct()
     return (
         found.groupBy("text_key", "item").agg(F.count("*").alias("found")).join(sizes, "item")
         .select("text_key", "item", (F.col("found") / F.col("windows")).alias("coverage"))
@@ -133,6 +138,24 @@ def _consistent(met: DataFrame, asked: DataFrame, min_coverage: float) -> DataFr
     )
 
 
+def _agreeing(places: Column, slots: Column) -> Column:
+    """The places of a run's windows, without those that hold a slot whose value
+    is not the most frequent one (of equally frequent ones, the first) for what
+    the item has there."""
+    values = F.array_distinct(F.transform(slots, lambda s: s["asked"]))
+    pairs = F.array_distinct(F.transform(slots, lambda s: F.struct(s["asked"], s["told"])))
+
+    def odd(own: Column) -> Column:
+        votes = F.transform(own, lambda s: F.struct(
+            F.size(F.filter(own, lambda o: o["told"] == s["told"])).alias("n"), (-s["at"]).alias("first"), s["told"].alias("told")
+        ))
+        return let(F.array_max(votes)["told"], lambda usual: F.filter(own, lambda s: s["told"] != usual))
+
+    strays = F.flatten(F.transform(values, lambda v: let(F.filter(slots, lambda s: s["asked"] == v), odd)))
+    spoilt = F.flatten(F.transform(strays, lambda s: F.sequence(s["at"] - WINDOW_WORDS + 1, s["at"])))
+    return F.when(F.size(pairs) == F.size(values), places).otherwise(F.array_except(places, spoilt))
+
+
 def contaminated_documents(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options
 ) -> DataFrame:

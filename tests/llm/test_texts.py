@@ -39,6 +39,18 @@ def test_leaks_are_found_with_other_values_but_not_with_mixed_ones(spark):
     assert contaminated_documents(docs, items.limit(0)).count() == 0
 
 
+def test_one_odd_value_costs_only_its_own_windows(spark):
+    # invented passages
+    long = "In the old town Anna kept a small shop " + FILL * 3 + "until one day Anna sold it to her cousin and went away"
+    sums = "how many pieces of fruit are left if 3 apples and 3 pears are in the bowl and nobody eats any"
+    items = spark.createDataFrame([(1, long), (2, sums)], "item_id long, text string")
+    texts = [long.replace("day Anna", "day Clara"), sums.replace("3 apples", "4 apples").replace("3 pears", "5 pears")]
+    docs = spark.createDataFrame([(k, FILL + ". " + t) for k, t in enumerate(texts, 1)], "doc_id long, text string")
+    got = {r.doc_id: (r["items"], r.coverage) for r in contaminated_documents(docs, items).collect()}
+    windows = len(long.split()) - 4
+    assert got == {1: ([1], (windows - 5) / windows), 2: ([2], 1.0)}
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
 
