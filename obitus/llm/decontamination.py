@@ -13,13 +13,15 @@ from obitus.llm.stages import stored
 WINDOW_WORDS = 5
 MIN_COVERAGE = 0.8
 #: Placeholders (private-use characters) and the sign that joins the parts of a number.
-NUMBER, NAME, UNIT, POINT = "", "", "", ""
+NUMBER, NAME, UNIT, POINT, LEADING = "", "", "", "", ""
 #: Characters of words: ASCII letters and digits, and all others but punctuation.
 WORD = r"A-Za-z0-9\u00C0-\u1FFF\u2070-\u2FFF\u3040-\uFFFF"
 #: A capitalised word after a word or a comma, with a few signs between them at most.
 NAME_PATTERN = (
     r"[A-Z\u00C0-\u00DE](?<=[a-z0-9\u00DF-\u1FFF,;:][#$%&*|_]{0,4}\s.)(?![A-Z\u00C0-\u00DE])[a-z\u00DF-\u1FFF]*+"
 )
+#: Any other capitalised word, such as the first of a sentence.
+LEADING_PATTERN = rf"[A-Z\u00C0-\u00DE](?<![{WORD}].)(?![A-Z\u00C0-\u00DE])"
 #: Words read as a unit after a number.
 UNITS = (
     "mm|cm|m|km|g|kg|mg|t|l|ml|s|ms|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inch(?:es)?"
@@ -33,26 +35,50 @@ def template_words(text: Column, keep_values: bool = False) -> Column:
     """Words of a text in lower case, without punctuation, with numbers, names
     and units replaced by placeholders.
 
-    A name is a capitalised word that follows a word or a comma, a unit a word of ``UNITS``
-    after a number.  With ``keep_values`` each placeholder is followed by what
-    it stands for, so that both forms have the same words at the same places.
+    A name is a capitalised word that follows a word or a comma, or the same
+    word at another place, such as the start of a sentence.  A unit is a word of
+    ``UNITS`` after a number.  With ``keep_values`` each placeholder is followed
+    by what it stands for, so that both forms have the same words at the same
+    places, and names at other places begin with ``LEADING``.
     """
-    value, unit = ("$0", "$2") if keep_values else ("", "")
-    text = F.regexp_replace(text, F.lit(NAME_PATTERN), F.lit(NAME + value))
     valued = text
     for pattern, replacement in [
+        (NAME_PATTERN, f"{NAME}$0"),
+        (LEADING_PATTERN, f"{LEADING}$0"),
         (r"[.,](?<=[0-9].)(?=[0-9])", POINT),
-        (rf"[0-9](?<![{WORD}].)[0-9{POINT}]*+(?![{WORD}])", NUMBER + value),
-        (rf"({NUMBER}[0-9{POINT}]*+)\s?({UNITS})(?![{WORD}])", f"$1 {UNIT}{unit}"),
+        (rf"[0-9](?<![{WORD}].)[0-9{POINT}]*+(?![{WORD}])", f"{NUMBER}$0"),
+        (rf"({NUMBER}[0-9{POINT}]*+)\s?({UNITS})(?![{WORD}])", f"$1 {UNIT}$2"),
     ]:
         valued = F.regexp_replace(valued, F.lit(pattern), F.lit(replacement))
     # single words are mostly ASCII, for which lower() is much faster than for whole texts
-    return F.transform(F.regexp_extract_all(valued, F.lit(f"[{WORD}]++"), F.lit(0)), F.lower)
+    words = F.transform(F.regexp_extract_all(valued, F.lit(f"[{WORD}]++"), F.lit(0)), F.lower)
+    words = let(words, _with_leading_names)
+    return words if keep_values else _bare(words)
 
 
-def _bare(words: Column) -> Column:
-    """Template words without the values of their placeholders."""
-    return F.transform(words, lambda w: F.when(w.rlike(f"^[{NUMBER}-{UNIT}]"), F.left(w, F.lit(1))).otherwise(w))
+def _rest(word: Column) -> Column:
+    return F.substring(word, 2, 1 << 30)
+
+
+def _with_leading_names(words: Column) -> Column:
+    """Keep the mark ``LEADING`` only on words that are names elsewhere in the text."""
+    marked = lambda sign: F.transform(F.filter(words, lambda w: w.startswith(sign)), _rest)
+    return let(F.array_intersect(marked(LEADING), marked(NAME)), lambda names: F.transform(
+        words, lambda w: F.when(w.startswith(LEADING) & ~F.array_contains(names, _rest(w)), _rest(w)).otherwise(w)
+    ))
+
+
+def _bare(words: Column, leading: bool = True) -> Column:
+    """Template words without the values of their placeholders.  Unless
+    ``leading``, names at the start of a sentence are read as plain words."""
+    return F.transform(words, lambda w: (
+        F.when(w.startswith(LEADING), F.lit(NAME) if leading else _rest(w))
+        .when((w >= NUMBER) & (w < LEADING), F.left(w, F.lit(1))).otherwise(w)
+    ))
+
+
+def _has_leading(words: Column) -> Column:
+    return F.exists(words, lambda w: w.startswith(LEADING))
 
 
 def _windows(words: Column) -> Column:
@@ -65,11 +91,25 @@ def _windows(words: Column) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), hashes)
 
 
+def _all_windows(words: Column) -> Column:
+    """Hashes of the windows in both readings of names at the start of a
+    sentence.  A copy may have such a word elsewhere, or in lower case."""
+    return let(words, lambda w: F.when(
+        _has_leading(w), F.array_union(_windows(_bare(w, False)), _windows(_bare(w)))
+    ).otherwise(_windows(_bare(w))))
+
+
 def _valued_windows(words: Column) -> Column:
-    """Each window's hash with its words, values included."""
-    return let(words, lambda w: F.transform(
-        _windows(_bare(w)), lambda h, k: F.struct(h.alias("window"), F.slice(w, k + 1, F.lit(WINDOW_WORDS)).alias("words"))
-    ))
+    """The windows of ``_all_windows`` with their places and their words, values included."""
+
+    def read(w: Column, leading: bool) -> Column:
+        return F.transform(_windows(_bare(w, leading)), lambda h, k: F.struct(
+            h.alias("window"), k.alias("place"), F.slice(w, k + 1, F.lit(WINDOW_WORDS)).alias("words")
+        ))
+
+    return let(words, lambda w: F.when(
+        _has_leading(w), F.concat(read(w, False), F.filter(read(w, True), lambda x: _has_leading(x["words"])))
+    ).otherwise(read(w, True)))
 
 
 def benchmark_matches(
@@ -93,10 +133,10 @@ def benchmark_matches(
     ``WINDOW_WORDS`` words are too short to be recognised and are left out.
     """
     listed = items.select(F.col(item_id).alias("item"), F.col(item_text).cast("string").alias("text"))
-    windows = F.posexplode_outer(_valued_windows(template_words(F.col("text"), keep_values=True))).alias("item_at", "at")
+    windows = F.explode_outer(_valued_windows(template_words(F.col("text"), keep_values=True))).alias("at")
     asked = stored(
         listed.filter(F.col("item").isNotNull()).distinct().select("item", windows)
-        .select("item", "item_at", "at.window", F.col("at.words").alias("asked")), "items",
+        .select("item", F.col("at.place").alias("item_at"), "at.window", F.col("at.words").alias("asked")), "items",
     )
     windows = asked.select("window").distinct()
     if windows.count() <= BROADCAST_WINDOWS:
@@ -104,15 +144,15 @@ def benchmark_matches(
 
     text = F.col(text_col).cast("string")
     # two steps, so that the text is hashed once and not for each window
-    hashes = docs.select(F.xxhash64(text).alias("text_hash"), _windows(template_words(text)).alias("windows"))
+    hashes = docs.select(F.xxhash64(text).alias("text_hash"), _all_windows(template_words(text, keep_values=True)).alias("windows"))
     hashes = hashes.select("text_hash", F.explode_outer("windows").alias("window"))
     likely = stored(hashes.join(windows, "window").select("text_hash").distinct(), "likely")
     texts = docs.select(text.alias("text")).withColumn("text_hash", F.xxhash64("text")).join(likely, "text_hash")
     valued = _valued_windows(template_words(F.col("text"), keep_values=True))
     met = (
         texts.select("text").distinct().select(F.md5("text").alias("text_key"), valued.alias("windows"))
-        .select("text_key", F.posexplode_outer("windows").alias("text_at", "at"))
-        .select("text_key", "text_at", "at.window", F.col("at.words").alias("told")).join(asked, "window")
+        .select("text_key", F.explode_outer("windows").alias("at"))
+        .select("text_key", F.col("at.place").alias("text_at"), "at.window", F.col("at.words").alias("told")).join(asked, "window")
     )
     return _consistent(met, asked, min_coverage)
 
@@ -120,7 +160,8 @@ def benchmark_matches(
 def _consistent(met: DataFrame, asked: DataFrame, min_coverage: float) -> DataFrame:
     slots = F.filter(
         F.transform(F.arrays_zip("asked", "told"), lambda pair, k: F.struct(
-            (F.col("item_at") + k).alias("at"), pair["asked"].alias("asked"), pair["told"].alias("told")
+            (F.col("item_at") + k).alias("at"), F.translate(pair["asked"], LEADING, NAME).alias("asked"),
+            F.translate(pair["told"], LEADING + NAME, "").alias("told"),
         )),
         lambda slot: slot["asked"].rlike(f"^[{NAME}{UNIT}]"),
     )

@@ -51,6 +51,20 @@ def test_one_odd_value_costs_only_its_own_windows(spark):
     assert got == {1: ([1], (windows - 5) / windows), 2: ([2], 1.0)}
 
 
+def test_names_at_the_start_of_sentences_may_change(spark):
+    # invented question
+    item = "Tom has 5 apples. Tom gives 2 to Bob. How many apples does Tom have left?"
+    changed = item.replace("Tom", "Anna").replace("Bob", "Carl").replace("5", "9").replace("2", "4")
+    texts = [changed, FILL + changed, "Learn How to count. " + item, item.lower().replace("bob", "Bob").replace("does tom", "does Tom"),
+             "Tom has 5 apples. Anna gives 2 to Bob. How many apples does Carl have left?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "What is the capital of France?")], "item_id long, text string")
+    got = {r.doc_id: (r["items"], r.coverage) for r in contaminated_documents(docs, items).collect()}
+    assert got == {k: ([1], 1.0) for k in range(4)}
+    clean = spark.createDataFrame([(1, "Paris is the capital of Germany, says nobody but Paris.")], "doc_id long, text string")
+    assert contaminated_documents(clean, items).count() == 0
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
 
