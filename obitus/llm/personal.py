@@ -13,6 +13,17 @@ from obitus.llm.stages import unused_name
 
 #: Characters before a span that may hold a context word.
 CONTEXT = 40
+#: Length of account numbers by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBANS = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_LENGTHS.items()
+)
 #: Score from which a proposed span counts.
 ACCEPTED = 0.6
 
@@ -47,7 +58,7 @@ KINDS = [
         "[0-9]", 0.8, r"card|visa|payment|credit", base=True,
     ),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "[0-9]", 0.7, r"phone|\btel|call|mobile|fax", base=True),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "[0-9]", 0.8, r"iban|account|bank"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBANS})(?![A-Za-z0-9])", "[0-9]", 0.8, r"iban|account|bank"),
     Kind(
         "local_phone",
         r"(?<![0-9+)\x20.-])\x20?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",

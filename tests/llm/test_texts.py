@@ -114,6 +114,19 @@ def test_further_kinds_need_a_checksum_or_context(spark):
     assert got == dict(enumerate(texts.values()))
 
 
+def masked_texts(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in mask_personal_data(docs).orderBy("doc_id").collect()]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # well-known sample account numbers
+    number, other = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    rests = [" Please pay", " BIC ABCDEFGH", " 1200 EUR", " A", f" {other} NOW", ", thanks"]
+    assert masked_texts(spark, [f"to {number}{rest}" for rest in rests]) == [
+        f"to <iban>{rest.replace(other, '<iban>')}" for rest in rests]
+
+
 def test_masking_keeps_all_else(spark):
     # made-up address and numbers
     rows = [(1, "é write a@b.org or +1 555 010 9999.", "p"), (2, "clean", None), (3, None, "q"), (4, "", "r"), (1, "x@y.zz", "s")]
