@@ -1,5 +1,5 @@
 """Personal data in texts: proposed by patterns, confirmed by checksums and
-weighed by the words before them."""
+weighed by the words around them."""
 
 from __future__ import annotations
 
@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from obitus.llm.expressions import let
 from obitus.llm.stages import unused_name
 
-#: Characters before a span that may hold a context word.
+#: Characters on each side of a span that may hold a context word.
 CONTEXT = 40
+#: Most characters between two spans of a list, which share their context.
+LIST_GAP = 10
+#: Characters of the blocks in which context is looked up, so that a long text
+#: isn't read from its start for each span.
+BLOCK = 1024
 #: Length of account numbers by country.
 IBAN_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -61,7 +66,7 @@ KINDS = [
     Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{IBANS})(?![A-Za-z0-9])", "[0-9]", 0.8, r"iban|account|bank"),
     Kind(
         "local_phone",
-        r"(?<![0-9+)\x20.-])\x20?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
+        r"(?=\x20?\(?[0-9]{3})(?:\G|(?<![0-9]\)?\x20?|[+.-]|\+\x20))\x20?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
         "[0-9]", 0.4, r"phone|\btel|call|mobile|fax",
     ),
     Kind("secret", r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{32,128}+(?![A-Za-z0-9])", "[0-9]", 0.4, r"token|key|secret|password"),
@@ -129,8 +134,8 @@ def personal_spans(docs: DataFrame, text_col: str = "text", name: str = "persona
 
     Spans of the first four kinds are ``base``: they count whenever their
     checksum, range or digit count holds.  The others need a score of
-    ``ACCEPTED``, which a context word before the span can supply.  A null or
-    empty text has no spans.  All other columns and rows are kept as they are.
+    ``ACCEPTED``, which a context word near the span, or near another one of the
+    same list, can supply.  A null or empty text has no spans.  All other columns and rows are kept as they are.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     none = F.array().cast("array<string>")
@@ -167,15 +172,41 @@ def _spans(text: Column, kind: Kind, found: Column) -> Column:
 
     def place(x: Column) -> Column:
         start = x["offset"] + F.length(x["before"])
-        near = F.lower(F.right(x["before"], F.lit(CONTEXT))).rlike(kind.words)
-        score = F.lit(kind.score) + F.when(near, CONTEXT_SCORE).otherwise(0.0)
-        return F.struct(
-            F.lit(kind.name).alias("kind"), start.alias("start"), (start + F.length(x["found"])).alias("stop"),
-            F.least(score, F.lit(1.0)).alias("score"), F.lit(kind.base).alias("base"),
-        )
+        return F.struct(start.alias("start"), (start + F.length(x["found"])).alias("stop"))
+
+    def weigh(placed: Column, near: Column) -> Column:
+        return F.transform(placed, lambda s, k: F.struct(
+            F.lit(kind.name).alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"),
+            F.least(F.lit(kind.score) + F.when(F.get(near, k) == "y", CONTEXT_SCORE).otherwise(0.0), F.lit(1.0)).alias("score"),
+            F.lit(kind.base).alias("base"),
+        ))
+
+    confirmed = F.transform(F.filter(parts, lambda x: _confirmed(kind.name, x["found"])), place)
+    weighed = let(confirmed, lambda placed: let(_near_words(text, placed, kind.words), lambda near: weigh(placed, near)))
+    return F.filter(weighed, lambda s: s["base"] | (s["score"] >= ACCEPTED))
+
+
+def _near_words(text: Column, placed: Column, words: str) -> Column:
+    """For each span ``y`` if a context word is near it or its list, else ``n``."""
+
+    def near(blocks: Column, s: Column) -> Column:
+        def block(k: Column) -> Column:
+            return F.coalesce(F.get(blocks, k.cast("int")), F.lit(""))
+
+        first, last = F.floor(s["start"] / BLOCK), F.floor(s["stop"] / BLOCK)
+        head = (s["start"] - F.greatest(first - 1, F.lit(0)) * BLOCK).cast("int")
+        before = F.right(F.left(F.concat(block(first - 1), block(first)), head), F.lit(CONTEXT))
+        after = F.substring(F.concat(block(last), block(last + 1)), (s["stop"] % BLOCK + 1).cast("int"), F.lit(CONTEXT))
+        return F.lower(F.concat(before, F.lit("\n"), after)).rlike(words)
+
+    def marks(blocks: Column) -> Column:
+        return F.array_join(F.transform(placed, lambda s, k: F.concat(
+            F.when(s["start"] - F.get(placed, k - 1)["stop"] > LIST_GAP, "|").otherwise(""),
+            F.when(near(blocks, s), "y").otherwise("n"),
+        )), "")
 
-    confirmed = F.filter(parts, lambda x: _confirmed(kind.name, x["found"]))
-    return F.filter(F.transform(confirmed, place), lambda s: s["base"] | (s["score"] >= ACCEPTED))
+    lists = F.split(let(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), marks), r"\|")
+    return F.split(F.array_join(F.transform(lists, lambda x: F.when(F.contains(x, F.lit("y")), F.translate(x, "n", "y")).otherwise(x)), ""), "")
 
 
 def span_text(spans: Column) -> Column:

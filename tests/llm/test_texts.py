@@ -127,6 +127,15 @@ def test_account_numbers_end_where_their_country_says(spark):
         f"to <iban>{rest.replace(other, '<iban>')}" for rest in rests]
 
 
+def test_context_counts_on_both_sides_and_for_whole_lists(spark):
+    # made-up numbers
+    one, two = "555-010-1234", "555-010-9876"
+    texts = [f"call {one} or {two}", "call " + ", ".join([one, two] * 20), f"{one} is my phone", f"Tel. {one}", f"call  {one}",
+             f"call {one} {two}", "x" * 1010 + f" call {one}", "é" * 2040 + f" {one} phone", f"part {one}, " + "and so on " * 5 + f"call {two}"]
+    left = [re.findall("[0-9]{4}", t) for t in masked_texts(spark, texts)]
+    assert left == [[]] * 8 + [["1234"]]
+
+
 def test_masking_keeps_all_else(spark):
     # made-up address and numbers
     rows = [(1, "é write a@b.org or +1 555 010 9999.", "p"), (2, "clean", None), (3, None, "q"), (4, "", "r"), (1, "x@y.zz", "s")]
