@@ -69,7 +69,7 @@ KINDS = [
         r"(?=\x20?\(?[0-9]{3})(?:\G|(?<![0-9]\)?\x20?|[+.-]|\+\x20))\x20?\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
         "[0-9]", 0.4, r"phone|\btel|call|mobile|fax",
     ),
-    Kind("secret", r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{32,128}+(?![A-Za-z0-9])", "[0-9]", 0.4, r"token|key|secret|password"),
+    Kind("secret", r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{32,}+(?![A-Za-z0-9])", "[0-9]", 0.4, r"token|key|secret|password"),
 ]
 #: What one context word adds to a score.
 CONTEXT_SCORE = 0.3

@@ -136,6 +136,11 @@ def test_context_counts_on_both_sides_and_for_whole_lists(spark):
     assert left == [[]] * 8 + [["1234"]]
 
 
+def test_long_secrets_are_masked_whole(spark):
+    # made-up key
+    assert masked_texts(spark, ["secret = " + "a1b2c3d4" * 32 + ";"]) == ["secret = <secret>;"]
+
+
 def test_masking_keeps_all_else(spark):
     # made-up address and numbers
     rows = [(1, "é write a@b.org or +1 555 010 9999.", "p"), (2, "clean", None), (3, None, "q"), (4, "", "r"), (1, "x@y.zz", "s")]
