@@ -31,15 +31,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates,
-    once if its row is repeated.  Documents without an id stay, but for exact
-    copies among them."""
-    kept = near_duplicate_texts(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    mark, nameless = unused_name(docs, "kept"), unused_name(docs, "nameless")
+    once if its row is repeated.  Different texts with one id are different
+    documents.  Documents without an id stay, but for exact copies among them."""
+    key, mark = unused_name(docs, "text_hash"), unused_name(docs, "kept")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    groups = near_duplicate_texts(keyed, key).select(key, "component_id").distinct()
+    first = keyed.filter(F.col("doc_id").isNotNull()).groupBy(key).agg(F.min("doc_id").alias("doc_id"))
+    kept = first.join(groups, key).groupBy("component_id").agg(F.min(F.struct("doc_id", key)).alias("first")).select("first.*")
     return (
-        docs.join(kept.withColumn(mark, F.lit(True)), "doc_id", "left")
+        keyed.join(kept.withColumn(mark, F.lit(True)), ["doc_id", key], "left")
         .filter(F.col(mark) | F.col("doc_id").isNull())
-        .withColumn(nameless, F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
-        .dropDuplicates(["doc_id", nameless])
+        .dropDuplicates(["doc_id", key])
         .select(*docs.columns)
     )
 

@@ -24,3 +24,12 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert all(got[k].text == clean[k] for k in clean)
     tokens = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(r.doc_id or 0 for r in tokens.collect()) == [0, 1, 2, 3, 4, 9]
+
+
+def test_different_texts_with_one_id_both_stay(spark):
+    # invented texts
+    one, two = (" ".join(f"{w}{k}" for k in range(60)) for w in ("stone", "cloud"))
+    rows = [(1, one), (1, two), (1, one), (2, two), (3, one), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, one), (1, two), (0, one)])
