@@ -7,9 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obitus.llm.clustering import cluster_vectors
 from obitus.llm.decontamination import contaminated_documents
 from obitus.llm.language_model import learn_model, score_texts
 from obitus.llm.languages import identify_languages, learn_languages
+from obitus.llm.packing import pack_sequences, token_pieces
 from obitus.llm.personal import find_personal_data
 from obitus.llm.quality import learn_quality, score_quality
 from obitus.llm.sentencepiece import encode_texts
@@ -102,3 +104,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     scored = score_texts(docs, learn_model(docs.filter(~_held_out(5, 1))))
     return scored.withColumn("held_out", _held_out(5, 1))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where the tokens of ``documents`` lie in training sequences, with a
+    checksum of each piece.  The tokenizer is that of the folder named by
+    ``TOKENIZER_DIR`` unless given."""
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(spark.read.parquet(f"{folder}/documents.parquet"), tokenizer_file)
+    return pack_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def clustered_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Clusters of ``embeddings``, with a checksum of each one's centroid."""
+    found = cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
