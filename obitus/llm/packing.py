@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from obitus.llm.stages import stored, unused_name
 from obitus.llm.word_tokens import WordTokens
@@ -23,16 +23,29 @@ BATCH_CHARS = 1 << 22
 PART_PIECES = 1 << 14
 
 
+def _words(text: str) -> list[str]:
+    return text.replace("\n", " ").split(" ")
+
+
 @lru_cache(maxsize=2)
 def _word_tokens(tokenizer: str) -> WordTokens:
     """Ids of the words of a tokenizer, given as the text of its file."""
-    model = Tokenizer.from_str(tokenizer)
+    model, plain = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+    plain.normalizer = normalizers.Sequence([])
+    special = [token.content for token in model.get_added_tokens_decoder().values()]
 
     def encode(words: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes() for found in model.encode_batch_fast(words, add_special_tokens=False)]
+        # Normalising many words as one text costs much less than one by one.
+        text = "\0".join(words)
+        normal = (model.normalizer or plain.normalizer).normalize_str(text)
+        if normal.count("\0") == len(words) - 1 and not any(token in normal for token in special):
+            found = plain.encode_batch_fast(normal.split("\0"), add_special_tokens=False)
+        else:
+            found = model.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", one.ids).tobytes() for one in found]
 
-    probe = "It's a 2nd, 'odd'  probe. "
-    if b"".join(encode(probe.split(" "))) != encode([probe])[0]:
+    probe = "It's a 2nd,\n'odd'  probe. "
+    if b"".join(encode(_words(probe))) != encode([probe])[0]:
         raise ValueError("the tokenizer must treat words between spaces alone")
     return WordTokens(encode)
 
@@ -48,7 +61,7 @@ def token_pieces(
     little-endian unsigned 32-bit numbers.  Only the last piece of a text may be
     shorter than ``capacity``.  Repeated rows are kept, other columns ignored.
 
-    The tokenizer must drop the spaces between words, so that each word has the
+    The tokenizer must drop white space between words, so that each word has the
     same ids in every text.  Its file is read once, where this is called.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -65,7 +78,7 @@ def token_pieces(
                     size += len(texts[upto])
                     upto += 1
                 owner, number, ids = [], [], []
-                for row, found in enumerate(words.of([text.split(" ") for text in texts[at:upto]]), at):
+                for row, found in enumerate(words.of([_words(text) for text in texts[at:upto]]), at):
                     whole = b"".join([*found, last])
                     cut = [whole[k : k + 4 * capacity] for k in range(0, len(whole), 4 * capacity)]
                     owner += [row] * len(cut)
