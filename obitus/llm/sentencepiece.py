@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from obitus.llm.word_tokens import WordTokens
+
 SPACE = "▁"
+#: A word with the spaces before it, or spaces at the end of a text.
+SPACED_WORD = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 #: Characters encoded at a time, which bounds the memory of a batch.
@@ -92,12 +98,37 @@ def load_model(model: bytes) -> Tokenizer:
     tokenizer = Tokenizer(backend)
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
     if not any(SPACE in text.lstrip(SPACE) for text, _, _ in pieces):  # no piece goes on after a word's end
-        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(f"{SPACE}*[^{SPACE}]+|{SPACE}+"), "isolated")
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(SPACED_WORD), "isolated")
     strip = [decoders.Strip(" ", 1, 0)] if normaliser.get(3, 1) else []
     tokenizer.decoder = decoders.Sequence([decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse(), *strip])
     return tokenizer
 
 
+@lru_cache(maxsize=4)
+def text_encoder(model: bytes) -> Callable[[list[str]], list[list[int]]]:
+    """A function from texts to their token ids.
+
+    Where no piece goes on after a word's end and the normaliser only marks
+    spaces, each different word is encoded once; otherwise whole texts are.
+    """
+    tokenizer, (_, _, normaliser) = load_model(model), _pieces(model)
+
+    def whole(texts: list[str]) -> list[list[int]]:
+        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    if tokenizer.pre_tokenizer is None or normaliser.get(2) or normaliser.get(4, 1):
+        return whole
+    plain = Tokenizer(tokenizer.model)
+    words = WordTokens(lambda new: [found.ids for found in plain.encode_batch_fast(new, add_special_tokens=False)])
+    first, split = SPACE if normaliser.get(3, 1) else "", re.compile(SPACED_WORD).findall
+
+    def by_words(texts: list[str]) -> list[list[int]]:
+        found = words.of([split(first + text.replace(" ", SPACE)) for text in texts])
+        return [list(chain.from_iterable(ids)) for ids in found]
+
+    return by_words
+
+
 def decode_tokens(tokenizer: Tokenizer, pieces: list[str | None], ids: list[int]) -> str:
     """The text of token ids.  ``pieces`` (see ``piece_texts``) spares the
     library's slower decoder where no token stands for a single byte."""
@@ -130,7 +161,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
-        tokenizer, pieces = load_model(model), piece_texts(model)
+        tokenizer, pieces, ids_of = load_model(model), piece_texts(model), text_encoder(model)
         for batch in batches:
             texts, start = batch["text"].to_pylist(), 0
             while start < len(texts):
@@ -139,8 +170,7 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                     size += len(texts[end])
                     end += 1
                 part = texts[start:end]
-                found = tokenizer.encode_batch_fast(part, add_special_tokens=False)
-                ids = [x.ids if text else [] for x, text in zip(found, part, strict=True)]
+                ids = [found if text else [] for found, text in zip(ids_of(part), part, strict=True)]
                 back = [decode_tokens(tokenizer, pieces, x) for x in ids]
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"][start:end], pa.array(ids, pa.list_(pa.int32())), pa.array([a == b for a, b in zip(back, part)])],

@@ -2,10 +2,11 @@ import glob
 import gzip
 import os
 import random
+import struct
 
 import sentencepiece
 
-from obitus.llm.sentencepiece import encode_texts, load_model
+from obitus.llm.sentencepiece import encode_texts, load_model, text_encoder
 from obitus.llm.warc import archive_pages, archived_pages, members_in_range, payload_digest, read_archive
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -55,9 +56,38 @@ def test_tokens_equal_those_of_the_sentencepiece_library(spark):
     ids = [x.ids if t else [] for x, t in zip(load_model(open(MODEL, "rb").read()).encode_batch(texts, add_special_tokens=False), texts)]
     wrong = [t for t, i in zip(texts, ids) if i != plain.encode(t)]
     assert not wrong, (len(wrong), min(wrong, key=len))
+    by_words = text_encoder(open(MODEL, "rb").read())(texts)
+    assert [x if t else [] for x, t in zip(by_words, texts)] == ids
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate([*texts[:50], None, ""])], "doc_id long, text string, id int")
     for row in encode_texts(docs, MODEL).collect():
         text = (texts[:50] + [None, ""])[row.doc_id] or ""
         assert row.token_ids == plain.encode(text) and row.n_tokens == len(row.token_ids)
         assert row.restored == (text == plain.decode(row.token_ids))
     assert encode_texts(docs.limit(0), MODEL).count() == 0
+
+
+def field(number, value):
+    """A protobuf field: a whole number, a 32-bit fraction or bytes."""
+    def varint(n):
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+
+    if isinstance(value, int):
+        return varint(number << 3) + varint(value)
+    if isinstance(value, float):
+        return varint(number << 3 | 5) + struct.pack("<f", value)
+    return varint(number << 3 | 2) + varint(len(value)) + value
+
+
+def test_unigram_model(spark, tmp_path):
+    """A small unigram model made up for the test; pieces may go on after a word's end."""
+    scores = {"▁": -3.0, "a": -4.0, "b": -4.5, "c": -5.0, "ab": -5.5, "▁ab": -6.0, "bc": -6.2, "▁a▁b": -6.5, "é": -7.0, "cab": -7.5}
+    pieces = [("<unk>", 0.0, 2), *((text, score, 1) for text, score in scores.items())]
+    message = b"".join(field(1, field(1, t.encode()) + field(2, s) + field(3, kind)) for t, s, kind in pieces)
+    model = message + field(2, field(3, 1)) + field(3, field(1, b"identity") + field(3, 1) + field(4, 0) + field(5, 1))
+    (tmp_path / "unigram.model").write_bytes(model)
+    plain = sentencepiece.SentencePieceProcessor(model_proto=model)
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abcé z", k=rng.randint(0, 12))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in encode_texts(docs, str(tmp_path / "unigram.model")).collect():
+        assert row.token_ids == plain.encode(texts[row.doc_id]), texts[row.doc_id]
