@@ -7,7 +7,7 @@ from obitus.functions.dates import (
     register_date,
 )
 from obitus.functions.ages import age_fractional, age_nearest_year, days_lived
-from obitus.functions.places import department_of, is_located
+from obitus.functions.places import department_of, full_department_of, is_located
 from obitus.functions.bands import coerce_count, parse_age_band
 
 __all__ = [
@@ -18,6 +18,7 @@ __all__ = [
     "date_kind",
     "days_lived",
     "department_of",
+    "full_department_of",
     "is_eight_digits",
     "is_located",
     "parse_age_band",

@@ -22,3 +22,14 @@ def is_located(place_code) -> Column:
     """True for a non-empty place code; NULL codes are not located either."""
     c = as_column(place_code)
     return c.isNotNull() & (c != "")
+
+
+# Overseas departments have codes of three characters that start with this.
+OVERSEAS_PREFIX = "97"
+
+
+def full_department_of(place_code) -> Column:
+    """The department of a place code with overseas departments told apart:
+    three characters where the code starts with ``97``, otherwise two."""
+    c = as_column(place_code)
+    return F.when(c.startswith(OVERSEAS_PREFIX), F.substring(c, 1, 3)).otherwise(F.substring(c, 1, 2))

@@ -26,18 +26,19 @@ from obitus.sources.register import located
 COUNT_KEYS = ["department", "year", "age"]
 
 
-def record_keys(records: DataFrame, extra=()) -> DataFrame:
+def record_keys(records: DataFrame, extra=(), department=department_of) -> DataFrame:
     """Located records with ``department``, ``year`` and nearest-year
-    ``age``, the grouping keys of the life table, plus ``extra`` columns."""
+    ``age``, the grouping keys of the life table, plus ``extra`` columns.
+    ``department`` reads a place code's department."""
     return located(records).select(
-        department_of("death_place_code").alias("department"),
+        department("death_place_code").alias("department"),
         F.year("death_date").alias("year"),
         age_nearest_year("birth_date", "death_date").alias("age"),
         *extra,
     )
 
 
-def death_counts(records: DataFrame, extra=()) -> DataFrame:
+def death_counts(records: DataFrame, extra=(), department=department_of) -> DataFrame:
     """Located deaths per department, year of death and age in whole years
     (and per ``extra`` record columns, such as ``sex``).
 
@@ -46,7 +47,7 @@ def death_counts(records: DataFrame, extra=()) -> DataFrame:
     before the shuffle absorbs skewed places.
     """
     extra = list(extra)
-    return record_keys(records, extra).groupBy(*COUNT_KEYS, *extra).agg(F.count(F.lit(1)).alias("deaths"))
+    return record_keys(records, extra, department).groupBy(*COUNT_KEYS, *extra).agg(F.count(F.lit(1)).alias("deaths"))
 
 
 def population_by_age(bands: DataFrame, extra=()) -> DataFrame:
@@ -176,10 +177,11 @@ def life_expectancy_by_sex(records: DataFrame, bands_by_sex: DataFrame) -> DataF
     return life_expectancy_from_survival(survival, ("department", "year", "sex"))
 
 
-def life_expectancy(records: DataFrame, bands: DataFrame) -> DataFrame:
+def life_expectancy(records: DataFrame, bands: DataFrame, department=department_of) -> DataFrame:
     """Life expectancy per department and year from death records and the
     population band table."""
-    return life_expectancy_from_survival(survival_table(death_counts(records), population_by_age(bands)))
+    counts = death_counts(records, department=department)
+    return life_expectancy_from_survival(survival_table(counts, population_by_age(bands)))
 
 
 def national_life_expectancy(survival: DataFrame) -> DataFrame:

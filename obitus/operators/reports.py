@@ -7,7 +7,7 @@ one hot task.
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from obitus.functions import age_fractional, age_nearest_year, days_lived, department_of
+from obitus.functions import age_fractional, age_nearest_year, days_lived, department_of, is_located
 from obitus.functions.ages import DAYS_PER_YEAR
 from obitus.sources.register import located
 
@@ -232,3 +232,13 @@ def excess_deaths_by_month(records: DataFrame, baseline_years: int = BASELINE_YE
     return monthly.select("department", "year", "month", "deaths", baseline.alias("baseline")).withColumn(
         "excess", F.col("deaths") - F.col("baseline")
     )
+
+
+def birth_to_death_departments(records: DataFrame) -> DataFrame:
+    """Deaths per department of birth and of death, with the ``share`` of all
+    deaths of people born there.  Both places must be known."""
+    born = located(records).filter(is_located("birth_place_code"))
+    pairs = born.groupBy(
+        department_of("birth_place_code").alias("birth_department"), department_of("death_place_code").alias("death_department")
+    ).agg(F.count(F.lit(1)).alias("deaths"))
+    return pairs.withColumn("share", F.col("deaths") / F.sum("deaths").over(Window.partitionBy("birth_department")))

@@ -9,7 +9,11 @@ Thresholds and sizes are keyword parameters with the library defaults.
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from obitus.operators import approx, audit, duplicates, life_table, maps, population, reports
+from obitus.functions import full_department_of
+from obitus.operators import (
+    approx, audit, closed_table, corrections, duplicates, forecast, late_registrations, life_table, maps, place_names,
+    population, reports, standardised, surnames, waves,
+)
 from obitus.plans import tables as T
 from obitus.sources import catalogue, workbook
 from obitus.sources import features
@@ -340,3 +344,57 @@ def mean_age_map_table(spark: SparkSession, folder: str, min_count: int = report
     """Every outline with its department's mean age at death."""
     outlines = parse_department_features(spark, folder)
     return maps.region_metric(outlines, mean_age_by_department(spark, folder, min_count), ["mean_age", "individuals"])
+
+
+# Every department, and comparisons that allow for age and late registration.
+
+def life_expectancy_all_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """Life expectancy with lettered and overseas departments."""
+    return life_table.life_expectancy(T.death_records(spark, folder), T.all_bands(spark, folder), full_department_of)
+
+
+def standardised_mortality_ratio(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths per department and year against those expected at national rates."""
+    counts = life_table.death_counts(T.death_records(spark, folder), department=full_department_of)
+    return standardised.mortality_ratio(standardised.deaths_by_band(counts, T.all_bands(spark, folder)))
+
+
+def estimate_unregistered_deaths(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths per year that later register files are expected to add."""
+    return late_registrations.unregistered_deaths(late_registrations.first_registrations(T.death_lines(spark, folder)))
+
+
+def name_death_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of death with names learned from places of birth."""
+    return place_names.name_death_places(T.death_records(spark, folder))
+
+
+def _settled_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Deaths per department, year and age, corrected records counted once."""
+    settled = corrections.resolve_corrections(T.named_death_records(spark, folder))
+    return life_table.death_counts(settled, department=full_department_of)
+
+
+def closed_life_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The country's life table to age 120."""
+    return closed_table.closed_life_table(_settled_counts(spark, folder), T.all_bands(spark, folder))
+
+
+def forecast_death_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The country's death rates by age band for the next ten years."""
+    return forecast.forecast_death_rates(standardised.deaths_by_band(_settled_counts(spark, folder), T.all_bands(spark, folder)))
+
+
+def mortality_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks with unusually many deaths per department."""
+    return waves.mortality_waves(corrections.resolve_corrections(T.named_death_records(spark, folder)))
+
+
+def birth_to_death_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """Where people born in each department died."""
+    return reports.birth_to_death_departments(T.death_records(spark, folder))
+
+
+def characteristic_surnames(spark: SparkSession, folder: str, k: int = reports.RANK_SIZE) -> DataFrame:
+    """The surnames most typical of each department of birth."""
+    return surnames.characteristic_surnames(T.death_records(spark, folder), k)

@@ -22,7 +22,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from obitus.operators import audit, duplicates, life_table
+from obitus.operators import audit, corrections, duplicates, life_table
 from obitus.plans.tables import DEATH_LINES, POPULATION_CELLS
 from obitus.sources import catalogue
 from obitus.sources.register import FIELD_NAMES, RECORD_SCHEMA, parse_deaths, register_lines, scan_text_records
@@ -108,6 +108,13 @@ def deduplicate_death_records(spark: SparkSession, records: DataFrame, path: str
     return spark.read.parquet(path)
 
 
+def resolve_corrected_deaths(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:
+    """Write the table with one record per death, places of death corrected by
+    later files, and return it."""
+    write_parquet(corrections.resolve_corrections(records), path)
+    return spark.read.parquet(path)
+
+
 def quarantine_malformed_lines(spark: SparkSession, lines: DataFrame, deaths_path: str, quarantine_path: str) -> DataFrame:
     """Write valid lines' records to the deaths table and malformed lines,
     with their reason, to the quarantine table; return the quarantine."""

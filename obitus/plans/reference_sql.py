@@ -438,3 +438,107 @@ RANK_EXTREMES_SQL = (
     + RANK_DEPARTMENT_MEAN_AGE_SQL
     + ")"
 )
+
+
+# Every department: overseas places by three characters, lettered and unpadded workbook codes.
+_ALL_RECORDS = _RECORDS.replace(
+    "substring(death_place_code, 1, 2) AS department",
+    "substring(death_place_code, 1, CASE WHEN starts_with(death_place_code, '97') THEN 3 ELSE 2 END) AS department",
+)
+_ALL_BANDS = _BANDS.replace(
+    "SELECT year, row_no, trim(cell, ' ') AS department FROM cells",
+    "SELECT year, row_no, CASE WHEN length(trim(cell, ' ')) = 1 THEN '0' ELSE '' END || trim(cell, ' ') AS department FROM cells",
+).replace("AND regexp_full_match(trim(cell, ' '), '[0-9]+')", "AND regexp_full_match(trim(cell, ' '), '[0-9]+|2A|2B')")
+
+LIFE_EXPECTANCY_ALL_DEPARTMENTS_SQL = _with(_ALL_RECORDS, _ALL_BANDS, _SURVIVAL) + """
+SELECT department, year, life_expectancy FROM expectancy"""
+
+RESOLVE_CORRECTED_DEATHS_SQL = _with(_RECORDS) + """
+, versions AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY full_name, sex, birth_date, birth_place_code, birth_commune, birth_country, death_date, certificate_no
+        ORDER BY file_name DESC, death_place_code DESC) AS newest
+    FROM records
+),
+totals AS (
+    SELECT full_name, sex, birth_date, birth_place_code, birth_commune, birth_country, death_date, certificate_no,
+        max(file_name) AS file_name, count(DISTINCT death_place_code) AS place_codes, count(*) AS records
+    FROM records GROUP BY ALL_EIGHT
+)
+SELECT v.full_name, v.sex, v.birth_date, v.birth_place_code, v.birth_commune, v.birth_country, v.death_date,
+    v.death_place_code, v.certificate_no, v.file_name, t.place_codes, t.records
+FROM versions v JOIN totals t ON v.newest = 1 AND v.full_name = t.full_name AND v.sex IS NOT DISTINCT FROM t.sex
+    AND v.birth_date IS NOT DISTINCT FROM t.birth_date AND v.birth_place_code = t.birth_place_code
+    AND v.birth_commune = t.birth_commune AND v.birth_country = t.birth_country
+    AND v.death_date IS NOT DISTINCT FROM t.death_date AND v.certificate_no = t.certificate_no
+""".replace("ALL_EIGHT", "1, 2, 3, 4, 5, 6, 7, 8")
+
+STANDARDISED_MORTALITY_RATIO_SQL = _with(_ALL_RECORDS, _ALL_BANDS) + """
+, people AS (
+    SELECT department, year, age_from, coalesce(age_to, 999) AS age_to, sum(population) AS population
+    FROM bands GROUP BY ALL HAVING sum(population) > 0
+),
+banded AS (
+    SELECT p.*, (SELECT count(*) FROM located l WHERE l.department = p.department AND l.year = p.year
+                 AND l.age BETWEEN p.age_from AND p.age_to) AS deaths
+    FROM people p
+),
+rates AS (SELECT year, age_from, age_to, sum(deaths) / sum(population) AS rate FROM banded GROUP BY ALL)
+SELECT department, year, CAST(sum(deaths) AS BIGINT) AS deaths, sum(rate * population) AS expected,
+    sum(deaths) / nullif(sum(rate * population), 0) AS ratio
+FROM banded JOIN rates USING (year, age_from, age_to) GROUP BY ALL"""
+
+ESTIMATE_UNREGISTERED_DEATHS_SQL = _with(_RECORDS) + """
+, lags AS (
+    SELECT year(death_date) AS y, min(CAST(substring(file_name, strpos(file_name, 'deces-') + 6, 4) AS INTEGER)) AS f
+    FROM typed
+    WHERE strpos(file_name, 'deces-') > 0 AND death_date IS NOT NULL
+        AND regexp_full_match(substring(file_name, strpos(file_name, 'deces-') + 6, 4), '[0-9]{4}')
+    GROUP BY value, y
+),
+last AS (SELECT max(f) AS last FROM lags),
+grid AS (
+    SELECT y, last, j, (SELECT count(*) FROM lags l WHERE l.y = g.y AND l.f - l.y BETWEEN 0 AND j) AS c
+    FROM (SELECT DISTINCT y, last, unnest(generate_series(0, last - y)) AS j FROM lags, last WHERE f >= y) g
+),
+growth AS (
+    SELECT a.j, CASE WHEN sum(a.c) > 0 THEN sum(b.c) / sum(a.c) ELSE 1 END AS f
+    FROM grid a JOIN grid b ON a.y = b.y AND b.j = a.j + 1 GROUP BY a.j
+),
+estimates AS (
+    SELECT y, c, c * coalesce((SELECT product(f) FROM growth WHERE growth.j >= last - y), 1) AS estimate
+    FROM grid WHERE j = last - y
+)
+SELECT CAST(y AS INTEGER) AS death_year, c AS registered, estimate, estimate - c AS unregistered FROM estimates"""
+
+NAME_DEATH_PLACES_SQL = _with(_RECORDS) + """
+, named AS (
+    SELECT birth_place_code AS code, CASE WHEN birth_country <> '' THEN birth_country ELSE birth_commune END AS name, count(*) AS n
+    FROM records GROUP BY 1, 2 HAVING name <> ''
+),
+best AS (SELECT * FROM named QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, name) = 1)
+SELECT death_place_code AS place_code, any_value(name) AS name, coalesce(any_value(n), 0) AS named_by, count(*) AS deaths
+FROM located LEFT JOIN best ON code = death_place_code GROUP BY death_place_code"""
+
+BIRTH_TO_DEATH_DEPARTMENTS_SQL = _with(_RECORDS) + """
+, pairs AS (
+    SELECT substring(birth_place_code, 1, 2) AS birth_department, department AS death_department, count(*) AS deaths
+    FROM located WHERE birth_place_code <> '' GROUP BY ALL
+)
+SELECT *, deaths / sum(deaths) OVER (PARTITION BY birth_department) AS share FROM pairs"""
+
+CHARACTERISTIC_SURNAMES_SQL = _with(_RECORDS) + """
+, persons AS (
+    SELECT DISTINCT full_name, sex, birth_date, birth_place_code FROM records
+    WHERE birth_place_code <> '' AND strpos(full_name, '*') > 1
+),
+named AS (SELECT split_part(full_name, '*', 1) AS surname, substring(birth_place_code, 1, 2) AS department FROM persons),
+counts AS (SELECT department, surname, count(*) AS people FROM named GROUP BY ALL),
+expected AS (
+    SELECT *, sum(people) OVER (PARTITION BY surname) * sum(people) OVER (PARTITION BY department) / sum(people) OVER () AS expected
+    FROM counts
+),
+scored AS (SELECT *, people * ln(people / expected) AS score FROM expected)
+SELECT department, CAST(row_number() OVER (PARTITION BY department ORDER BY score DESC, people DESC, surname) AS INTEGER) AS rank,
+    surname, people, expected, score
+FROM scored QUALIFY rank <= 10"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obitus.sources.register import parse_deaths, register_lines
-from obitus.sources.workbook import population_bands
+from obitus.sources.workbook import all_department_bands, population_bands
 
 DEATH_LINES = "death_lines"
 POPULATION_CELLS = "population_cells"
@@ -38,3 +38,13 @@ def population_cells(spark: SparkSession, folder: str) -> DataFrame:
 def bands(spark: SparkSession, folder: str) -> DataFrame:
     """Population per year, department and age band, from the workbook."""
     return population_bands(population_cells(spark, folder))
+
+
+def all_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """The band table with lettered and overseas departments."""
+    return all_department_bands(population_cells(spark, folder))
+
+
+def named_death_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed death records with the name of their file."""
+    return parse_deaths(register_text_lines(spark, folder), keep=["file_name"])

@@ -216,3 +216,15 @@ def population_bands_by_sex(cells: DataFrame, header_row: int = HEADER_ROW,
         "year", "department", F.col("sex").cast("int").alias("sex"), "age_from", "age_to",
         coerce_count("cell").alias("population"),
     )
+
+
+# Codes of all departments, lettered and overseas ones included.
+ANY_DEPARTMENT_PATTERN = r"^([0-9]+|2A|2B)\z"
+
+
+def all_department_bands(cells: DataFrame, header_row: int = HEADER_ROW) -> DataFrame:
+    """The band table for every department of the workbook, codes of one digit
+    written with a leading zero."""
+    code = F.col("department")
+    padded = F.when(F.length(code) == 1, F.concat(F.lit("0"), code)).otherwise(code)
+    return population_bands(cells, header_row, ANY_DEPARTMENT_PATTERN).withColumn("department", padded)

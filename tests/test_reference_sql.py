@@ -62,6 +62,13 @@ CASES = [
     ("quarantine_malformed_lines", stored.quarantine_malformed_lines, R.QUARANTINE_MALFORMED_LINES_SQL),
     ("deduplicate_death_records", stored.deduplicate_death_records, R.DEDUPLICATE_DEATH_RECORDS_SQL),
     ("ingest_population_bands", stored.ingest_population_bands, R.POPULATION_BANDS_SQL),
+    ("resolve_corrected_deaths", stored.resolve_corrected_deaths, R.RESOLVE_CORRECTED_DEATHS_SQL),
+    ("standardised_mortality_ratio", batch.standardised_mortality_ratio, R.STANDARDISED_MORTALITY_RATIO_SQL),
+    ("estimate_unregistered_deaths", batch.estimate_unregistered_deaths, R.ESTIMATE_UNREGISTERED_DEATHS_SQL),
+    ("name_death_places", batch.name_death_places, R.NAME_DEATH_PLACES_SQL),
+    ("life_expectancy_all_departments", batch.life_expectancy_all_departments, R.LIFE_EXPECTANCY_ALL_DEPARTMENTS_SQL),
+    ("birth_to_death_departments", batch.birth_to_death_departments, R.BIRTH_TO_DEATH_DEPARTMENTS_SQL),
+    ("characteristic_surnames", batch.characteristic_surnames, R.CHARACTERISTIC_SURNAMES_SQL),
     ("export_population_json", stored.export_population_json, R.POPULATION_BANDS_SQL),
 ]
 
