@@ -3,6 +3,7 @@
     python -m obitus REPORT DATA_FOLDER OUTPUT [--format parquet|json]
     python -m obitus analysis DATA_FOLDER OUTPUT_FOLDER
     python -m obitus store RAW_FOLDER DATA_FOLDER [--sheets SHEET_FOLDER]
+    python -m obitus life_expectancy_from_files RAW_FOLDER OUTPUT_FOLDER [--sheets SHEET_FOLDER]
     python -m obitus --list
 
 REPORT is a function of ``obitus.plans.batch`` (``--list`` shows them).
@@ -11,6 +12,8 @@ runs the full analysis (stored deaths and bands, quality counts, means,
 rankings, life expectancy, map tables) into tables under OUTPUT_FOLDER.
 ``store`` turns register text files and the workbook's sheets, exported as CSV
 files into the same or another folder, into the tables the reports read.
+``life_expectancy_from_files`` goes from the same files to life expectancy in one
+run and leaves the deaths, the population bands and the result as tables.
 """
 
 import argparse
@@ -23,7 +26,7 @@ from obitus.plans import analysis, batch, loads, tables
 
 
 # Commands besides the reports.
-JOBS = ["analysis", "store"]
+JOBS = ["analysis", "life_expectancy_from_files", "store"]
 
 
 def reports() -> dict:
@@ -52,6 +55,10 @@ def main(argv=None) -> int:
     if args.report == "store":
         loads.store_raw_files(spark, args.data_folder, args.sheets or args.data_folder, args.output)
         return 0
+    if args.report == "life_expectancy_from_files":
+        found = analysis.life_expectancy_from_files(spark, args.data_folder, args.sheets or args.data_folder, args.output)
+        found.write.mode("overwrite").parquet(f"{args.output}/life_expectancy")
+        return 0
     if args.report == "analysis":
         contents = analysis.analysis_run(
             spark,

@@ -18,8 +18,9 @@ from obitus.functions.ages import DAYS_PER_YEAR
 from obitus.operators import life_table, maps, reports
 from obitus.plans import loads, tables as T
 from obitus.sources import features
-from obitus.sources.register import located
+from obitus.sources.register import located, scan_text_records
 from obitus.sources.storage import new_run_folder, write_parquet
+from obitus.sources.workbook import population_bands, read_sheet_exports
 
 
 def place_sums(records: DataFrame) -> DataFrame:
@@ -95,3 +96,15 @@ def mortality_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
         T.table(spark, folder, T.DEPARTMENT_FEATURES),
         out,
     )
+
+
+def life_expectancy_from_files(spark: SparkSession, register_folder: str, sheet_folder: str, out: str) -> DataFrame:
+    """The whole way from raw files to life expectancy per department and year.
+
+    Reads a folder of register text files and one of sheet exports, stores the
+    tables ``deaths`` and ``population_bands`` under ``out`` in place of earlier
+    ones, and computes the result from these.
+    """
+    deaths = loads.ingest_death_records(spark, scan_text_records(spark, register_folder), f"{out}/deaths")
+    write_parquet(population_bands(read_sheet_exports(spark, sheet_folder)), f"{out}/population_bands")
+    return life_table.life_expectancy(deaths, spark.read.parquet(f"{out}/population_bands"))

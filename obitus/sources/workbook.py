@@ -132,8 +132,8 @@ def population_bands(cells: DataFrame, header_row: int = HEADER_ROW, code_patter
     )
 
 
-# A comma between the cells of a CSV line: an even number of quotes follows.
-CELL_COMMA = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\\z)'
+# A cell of a CSV line after its comma, in quotes or not.
+CSV_CELL = ',("(?:[^"]++|"")*+"|[^,]*+)'
 SHEET_EXPORT_SUFFIX = ".csv"
 
 
@@ -156,7 +156,7 @@ def read_sheet_exports(spark, folder: str) -> DataFrame:
     cells = named.select(
         "sheet",
         F.col("row_no").cast("int").alias("row_no"),
-        F.posexplode(F.split("line", CELL_COMMA, -1)).alias("col_no", "quoted"),
+        F.posexplode(F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(CSV_CELL), F.lit(1))).alias("col_no", "quoted"),
     ).withColumn("cell", F.nullif(F.when(F.col("quoted").startswith('"'), plain).otherwise(F.col("quoted")), F.lit("")))
     last = F.max(F.when(F.col("cell").isNotNull(), F.col("col_no"))).over(
         Window.partitionBy("sheet", "row_no")
