@@ -100,12 +100,17 @@ def _all_windows(words: Column) -> Column:
 
 
 def _valued_windows(words: Column) -> Column:
-    """The windows of ``_all_windows`` with their places and their words, values included."""
+    """The windows of ``_all_windows`` with their places and their words, values
+    included.  Windows are compared by ``key``: without a real word, such as in a
+    list of numbers, a window stands for its values, otherwise for its form."""
 
     def read(w: Column, leading: bool) -> Column:
-        return F.transform(_windows(_bare(w, leading)), lambda h, k: F.struct(
+        found = F.transform(_windows(_bare(w, leading)), lambda h, k: F.struct(
             h.alias("window"), k.alias("place"), F.slice(w, k + 1, F.lit(WINDOW_WORDS)).alias("words")
         ))
+        return F.transform(found, lambda x: x.withField("key", F.when(
+            F.exists(x["words"], lambda one: (one < NUMBER) | (F.left(one, F.lit(1)) > LEADING)), x["window"]
+        ).otherwise(F.xxhash64(F.transform(x["words"], _rest)))))
 
     return let(words, lambda w: F.when(
         _has_leading(w), F.concat(read(w, False), F.filter(read(w, True), lambda x: _has_leading(x["words"])))
@@ -127,7 +132,8 @@ def benchmark_matches(
     of the item stands for the text's most frequent value at its places, and
     windows with another one don't count.  Each number may change by itself.
     So a question with other numbers or names is found, but not a text that
-    merely has the same form.
+    merely has the same form.  Windows of nothing but numbers, names and units
+    must have the same values.
 
     Null and short texts match nothing.  Items with a null id or fewer than
     ``WINDOW_WORDS`` words are too short to be recognised and are left out.
@@ -136,7 +142,7 @@ def benchmark_matches(
     windows = F.explode_outer(_valued_windows(template_words(F.col("text"), keep_values=True))).alias("at")
     asked = stored(
         listed.filter(F.col("item").isNotNull()).distinct().select("item", windows)
-        .select("item", F.col("at.place").alias("item_at"), "at.window", F.col("at.words").alias("asked")), "items",
+        .select("item", F.col("at.place").alias("item_at"), "at.window", "at.key", F.col("at.words").alias("asked")), "items",
     )
     windows = asked.select("window").distinct()
     if windows.count() <= BROADCAST_WINDOWS:
@@ -152,7 +158,7 @@ def benchmark_matches(
     met = (
         texts.select("text").distinct().select(F.md5("text").alias("text_key"), valued.alias("windows"))
         .select("text_key", F.explode_outer("windows").alias("at"))
-        .select("text_key", F.col("at.place").alias("text_at"), "at.window", F.col("at.words").alias("told")).join(asked, "window")
+        .select("text_key", F.col("at.place").alias("text_at"), "at.key", F.col("at.words").alias("told")).join(asked, "key")
     )
     return _consistent(met, asked, min_coverage)
 

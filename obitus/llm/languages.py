@@ -19,8 +19,11 @@ BUCKETS, SMOOTHING = 1 << 15, 0.5
 SWITCH_PENALTY = 12.0
 #: Share of a language's words from which it counts as written in a script.
 SCRIPT_SHARE = 0.01
-#: First code point of ranges with one script each; the first range is Latin.
-SCRIPT_STARTS = [0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x900, 0xE00, 0x1100, 0x1200, 0x1E00, 0x3040, 0x3400, 0xAC00, 0xD7B0]
+#: First code point of ranges with mostly one script each; the first range is Latin.
+SCRIPT_STARTS = [
+    0, 0x370, 0x400, 0x530, 0x590, 0x600, 0x700, 0x900, 0x980, 0xA00, 0xA80, 0xB00, 0xB80, 0xC00, 0xC80, 0xD00, 0xD80, 0xE00, 0xE80,
+    0xF00, 0x1000, 0x10A0, 0x1100, 0x1200, 0x1E00, 0x3040, 0x3400, 0xAC00, 0xD7B0,
+]
 #: What no language has in place of a trigram count: the scripts of its words.
 SCRIPT_ROW = BUCKETS
 
@@ -28,7 +31,7 @@ SCRIPT_ROW = BUCKETS
 @lru_cache(maxsize=1)
 def _letters() -> tuple[np.ndarray, np.ndarray]:
     """Which code points are letters, and their lower-case forms."""
-    signs = [chr(k) for k in range(0x30000)]
+    signs = [chr(k) for k in range(0x110000)]
     lower = np.array([ord(c.lower()) if len(c.lower()) == 1 else k for k, c in enumerate(signs)], np.uint32)
     return np.array([c.isalpha() for c in signs]), lower
 
@@ -37,7 +40,6 @@ def _words(points: np.ndarray) -> tuple[np.ndarray, ...]:
     """Trigram bucket of every letter and word end, the start of each word
     among these, its place and length in the text, and its script."""
     is_letter, lower = _letters()
-    points = np.minimum(points, len(lower) - 1)
     letter = is_letter[points]
     signs = np.where(letter, lower[points], 0).astype(np.uint64)
     before = np.concatenate([[np.uint64(0)], signs[:-1]])
@@ -98,8 +100,8 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     starts, lengths = bounds[:-1][order], lengths[order]
     longest = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(longest), "left")  # texts with more than k words
-    came = np.empty(scores.shape, np.uint8)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    own = np.arange(scores.shape[1], dtype=np.uint8 if scores.shape[1] <= 256 else np.int32)
+    came = np.empty(scores.shape, own.dtype)
     total = np.zeros((len(starts), scores.shape[1]))
     for k in range(longest):
         n = active[k]
@@ -128,7 +130,8 @@ def identify_languages(
     and score 0, as do all if the model has no language.  Repeated rows are kept.
 
     A word's candidates are the languages that use its script; words in a
-    script that none uses fit all alike.
+    script that none uses fit all alike.  Of languages with equally many letters
+    or equally likely words, the first by name counts.
     """
     names = [*model, "und"]
     trigrams, scripts = _tables(model) if model else (np.zeros((BUCKETS, 1), np.float32), np.ones((len(SCRIPT_STARTS), 1), bool))

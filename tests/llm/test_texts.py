@@ -65,6 +65,16 @@ def test_names_at_the_start_of_sentences_may_change(spark):
     assert contaminated_documents(clean, items).count() == 0
 
 
+def test_lists_of_numbers_must_have_the_same_numbers(spark):
+    # invented table and question
+    item = "2 4 8 16 32 64"
+    asked = "What is the mean of the five numbers 3, 5, 7, 9 and 11 in this list?"
+    texts = ["Rain in mm: 12 40 33 21 18 25 44 71 60 52 38 20", FILL + item, asked.replace("3, 5, 7, 9", "4, 6, 1, 8"), "2 4 8 16 32 65"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, asked)], "item_id long, text string")
+    assert {r.doc_id: r["items"] for r in contaminated_documents(docs, items).collect()} == {1: [1], 2: [2]}
+
+
 def luhn(digits):
     return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
 
