@@ -129,21 +129,26 @@ def text_encoder(model: bytes) -> Callable[[list[str]], list[list[int]]]:
     return by_words
 
 
-def decode_tokens(tokenizer: Tokenizer, pieces: list[str | None], ids: list[int]) -> str:
-    """The text of token ids.  ``pieces`` (see ``piece_texts``) spares the
-    library's slower decoder where no token stands for a single byte."""
+def decode_tokens(tokenizer: Tokenizer, pieces: list[str], ids: list[int]) -> str:
+    """The text of token ids.  Joining ``pieces`` (see ``piece_texts``) costs much
+    less than the library's decoder, which is left with bytes that form no text."""
+    text = "".join([pieces[k] for k in ids])
     try:
-        text = "".join([pieces[k] for k in ids])
-    except TypeError:
+        text = text.encode("utf-8", "surrogateescape").decode()
+    except UnicodeDecodeError:
         return tokenizer.decode(ids, skip_special_tokens=False)
     return text[1:] if text[:1] == " " and pieces[-1] == " " else text
 
 
-def piece_texts(model: bytes) -> list[str | None]:
-    """Text of each piece with plain spaces, null for bytes; at the end a space
-    if the model puts one before each text."""
+def piece_texts(model: bytes) -> list[str]:
+    """Text of each piece with plain spaces; at the end a space if the model puts
+    one before each text.  Bytes beyond ASCII stand as escaped surrogates, so that
+    several can join into a character."""
     pieces, _, normaliser = _pieces(model)
-    texts = [None if kind == BYTE else text.replace(SPACE, " ") for text, _, kind in pieces]
+    texts = [
+        bytes([int(text[1:-1], 16)]).decode("ascii", "surrogateescape") if kind == BYTE else text.replace(SPACE, " ")
+        for text, _, kind in pieces
+    ]
     return [*texts, " " if normaliser.get(3, 1) else ""]
 
 
