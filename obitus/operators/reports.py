@@ -64,6 +64,28 @@ def mean_age_by_sex_department(records: DataFrame, min_count: int = MIN_RECORDS)
     return mean_age(records, ["department", "sex"], min_count).select("department", "sex", "mean_age", "individuals")
 
 
+def place_sums(records: DataFrame) -> DataFrame:
+    """Day sums, dated and total counts per place of death."""
+    rows = located(records).select("death_place_code", days_lived("birth_date", "death_date").alias("days"))
+    return rows.groupBy("death_place_code").agg(
+        F.sum("days").alias("days"), F.count("days").alias("dated"), F.count(F.lit(1)).alias("individuals")
+    )
+
+
+def means_from_sums(sums: DataFrame, key: str, min_count: int) -> DataFrame:
+    """Mean ages from day sums, for groups above ``min_count`` records."""
+    return sums.filter(F.col("individuals") > min_count).select(
+        key, F.try_divide(F.col("days"), F.col("dated") * DAYS_PER_YEAR).alias("mean_age"), "individuals"
+    )
+
+
+def department_sums(sums: DataFrame) -> DataFrame:
+    """Day sums per department, rolled up from those per place."""
+    return sums.groupBy(department_of("death_place_code").alias("department")).agg(
+        F.sum("days").alias("days"), F.sum("dated").alias("dated"), F.sum("individuals").alias("individuals")
+    )
+
+
 def quality_counts(records: DataFrame) -> DataFrame:
     """One row: all records, and records missing a birth or a death date."""
     missing = F.col("birth_date").isNull() | F.col("death_date").isNull()
@@ -212,7 +234,7 @@ def excess_deaths_by_month(records: DataFrame, baseline_years: int = BASELINE_YE
     )
     counts = dated.groupBy("department", "start").agg(F.count(F.lit(1)).alias("deaths"))
     by_start = F.map_from_entries(F.collect_list(F.struct("start", "deaths"))).alias("by_start")
-    span = dated.agg(F.struct(F.min("start").alias("first"), F.max("start").alias("last"))).scalar()
+    span = counts.agg(F.struct(F.min("start").alias("first"), F.max("start").alias("last"))).scalar()
     monthly = (
         counts.groupBy("department").agg(by_start).withColumn("span", span)
         .select("*", F.explode(F.sequence("span.first", "span.last", F.expr("interval 1 month"))).alias("start"))

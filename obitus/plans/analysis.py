@@ -13,36 +13,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from obitus.functions import days_lived, department_of
-from obitus.functions.ages import DAYS_PER_YEAR
 from obitus.operators import life_table, maps, reports
 from obitus.plans import loads, tables as T
 from obitus.sources import features
-from obitus.sources.register import located, scan_text_records
+from obitus.sources.register import scan_text_records
 from obitus.sources.storage import new_run_folder, write_parquet
 from obitus.sources.workbook import population_bands, read_sheet_exports
 
 
-def place_sums(records: DataFrame) -> DataFrame:
-    """Day sums, dated and total counts per place of death."""
-    rows = located(records).select("death_place_code", days_lived("birth_date", "death_date").alias("days"))
-    return rows.groupBy("death_place_code").agg(
-        F.sum("days").alias("days"), F.count("days").alias("dated"), F.count(F.lit(1)).alias("individuals")
-    )
-
-
-def means_from_sums(sums: DataFrame, key: str, min_count: int) -> DataFrame:
-    return sums.filter(F.col("individuals") > min_count).select(
-        key, F.try_divide(F.col("days"), F.col("dated") * DAYS_PER_YEAR).alias("mean_age"), "individuals"
-    )
-
-
-def department_sums(sums: DataFrame) -> DataFrame:
-    return sums.groupBy(department_of("death_place_code").alias("department")).agg(
-        F.sum("days").alias("days"), F.sum("dated").alias("dated"), F.sum("individuals").alias("individuals")
-    )
-
-
 def analysis_run(spark: SparkSession, lines: DataFrame, bands: DataFrame, outlines: DataFrame, out: str,
                  min_count: int = reports.MIN_RECORDS, k: int = reports.RANK_SIZE) -> DataFrame:
     """Run every report into tables under ``out``; returns ``report, rows``."""
@@ -50,10 +28,10 @@ def analysis_run(spark: SparkSession, lines: DataFrame, bands: DataFrame, outlin
     write_parquet(bands, f"{out}/population_bands")
     stored_bands = spark.read.parquet(f"{out}/population_bands")
     sums_path = f"{out}/place_sums"
-    write_parquet(place_sums(deaths), sums_path)
+    write_parquet(reports.place_sums(deaths), sums_path)
     sums = spark.read.parquet(sums_path)
-    communes = means_from_sums(sums, "death_place_code", min_count).withColumnRenamed("death_place_code", "place_code")
-    departments = means_from_sums(department_sums(sums), "department", min_count)
+    communes = reports.means_from_sums(sums, "death_place_code", min_count).withColumnRenamed("death_place_code", "place_code")
+    departments = reports.means_from_sums(reports.department_sums(sums), "department", min_count)
     expectancy = life_table.life_expectancy(deaths, stored_bands)
     results = {
         "data_quality_counts": reports.quality_counts(deaths),

@@ -174,15 +174,19 @@ def rank_extremes(spark: SparkSession, folder: str, k: int = reports.RANK_SIZE,
     """The four mean-age lists: highest and lowest places and departments.
 
     ``level`` is ``commune`` or ``department`` and ``code`` the place code or
-    the department.
+    the department.  Departments are rolled up from the sums per place, so all
+    four lists share one scan of the register.
     """
     def level(name, ranking, key):
         return ranking.select(F.lit(name).alias("level"), "side", "rank", F.col(key).alias("code"),
                               "mean_age", "individuals")
 
-    communes = rank_commune_mean_age(spark, folder, k, min_count)
-    departments = rank_department_mean_age(spark, folder, k, min_count)
-    return level("commune", communes, "place_code").unionByName(level("department", departments, "department"))
+    sums = reports.place_sums(T.death_records(spark, folder))
+    communes = reports.means_from_sums(sums, "death_place_code", min_count)
+    departments = reports.means_from_sums(reports.department_sums(sums), "department", min_count)
+    return level("commune", reports.extremes(communes, "mean_age", ["death_place_code"], k), "death_place_code").unionByName(
+        level("department", reports.extremes(departments, "mean_age", ["department"], k), "department")
+    )
 
 
 def deaths_by_department_year(spark: SparkSession, folder: str) -> DataFrame:

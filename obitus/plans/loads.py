@@ -18,6 +18,7 @@ Every job is safe to rerun after a stop at any point:
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -43,6 +44,8 @@ LEDGER_SCHEMA = "file_name string, loaded_at timestamp"
 LOAD_ID = "load_id"
 # The deaths table, partitioned by file_name.
 LOADED_DEATHS_SCHEMA = f"{RECORD_SCHEMA}, {LOAD_ID} string, file_name string"
+# Fields by which an objection to publication names a death.
+OPPOSED_FIELDS = ["full_name", "birth_date", "death_date"]
 # JSON copies sit next to their table, with this suffix.
 JSON_SUFFIX = ".json"
 # Columns of a JSON copy of the deaths table, dates as text.
@@ -157,12 +160,12 @@ def _empty_file_partitions(spark: SparkSession, deaths_path: str, names: set[str
             write_parquet(nothing, f"{deaths_path.rstrip('/')}/{folder}")
 
 
-def _file_names(files: DataFrame) -> list[str | None]:
+def file_names(files: DataFrame) -> list[str | None]:
     """Distinct file names, read from their column alone."""
     return [row.file_name for row in files.select("file_name").distinct().collect()]
 
 
-def _of_files(rows: DataFrame, names: list[str | None]) -> DataFrame:
+def of_files(rows: DataFrame, names: list[str | None]) -> DataFrame:
     """The rows of the named files, as a filter that reaches the scan."""
     named = F.col("file_name").isin([name for name in names if name is not None])
     return rows.filter(named | F.col("file_name").isNull() if None in names else named)
@@ -179,23 +182,35 @@ def _record_loads(spark: SparkSession, names: list[str | None], ledger_path: str
     rows.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(ledger_path)
 
 
+def _unopposed(records: DataFrame, objections: DataFrame | None) -> DataFrame:
+    """The records that equal no objection, NULL equalling NULL."""
+    if objections is None:
+        return records
+    opposed = objections.select(*[F.col(name).alias(f"opposed_{name}") for name in OPPOSED_FIELDS]).distinct()
+    same = reduce(lambda a, b: a & b, [records[name].eqNullSafe(opposed[f"opposed_{name}"]) for name in OPPOSED_FIELDS])
+    return records.join(opposed, same, "left_anti")
+
+
 def _replace_files(spark: SparkSession, lines: DataFrame, names: list[str | None], deaths_path: str,
-                   ledger_path: str) -> DataFrame:
-    """Parse the lines of the named files into their partitions, then record
-    the loads; returns the records written by this run."""
+                   ledger_path: str, objections: DataFrame | None = None) -> DataFrame:
+    """Parse the lines of the named files into their partitions, without records
+    that equal an objection, then record the loads; returns the records written
+    by this run."""
     load_id = uuid.uuid4().hex
-    _write_file_partitions(_loadable_records(_of_files(lines, names), load_id), deaths_path)
-    written = _of_files(read_loaded_deaths(spark, deaths_path), names).filter(F.col(LOAD_ID) == load_id)
-    if emptied := set(names) - set(_file_names(written)):
+    _write_file_partitions(_unopposed(_loadable_records(of_files(lines, names), load_id), objections), deaths_path)
+    written = of_files(read_loaded_deaths(spark, deaths_path), names).filter(F.col(LOAD_ID) == load_id)
+    if emptied := set(names) - set(file_names(written)):
         _empty_file_partitions(spark, deaths_path, emptied)
-        written = _of_files(read_loaded_deaths(spark, deaths_path), names).filter(F.col(LOAD_ID) == load_id)
+        written = of_files(read_loaded_deaths(spark, deaths_path), names).filter(F.col(LOAD_ID) == load_id)
     _record_loads(spark, names, ledger_path)
     return written.drop(LOAD_ID)
 
 
-def ingest_new_death_files(spark: SparkSession, lines: DataFrame, ledger_path: str, deaths_path: str) -> DataFrame:
+def ingest_new_death_files(spark: SparkSession, lines: DataFrame, ledger_path: str, deaths_path: str,
+                           objections: DataFrame | None = None) -> DataFrame:
     """Append the register files not named in the ledger to the deaths table
-    and add one ledger row per newly loaded file.
+    and add one ledger row per newly loaded file.  Records that equal one of the
+    ``objections`` (see ``erase_opposed_deaths``) are left out.
 
     Returns the records this run appended; a further run appends nothing.
     A file counts as loaded only once its ledger row exists, so a stop
@@ -203,8 +218,28 @@ def ingest_new_death_files(spark: SparkSession, lines: DataFrame, ledger_path: s
     file's partition rather than add its lines again.
     """
     loaded = read_ledger(spark, ledger_path).select("file_name").distinct()
-    new = _file_names(lines.select("file_name").distinct().join(loaded, "file_name", "left_anti"))
-    return _replace_files(spark, lines, new, deaths_path, ledger_path)
+    new = file_names(lines.select("file_name").distinct().join(loaded, "file_name", "left_anti"))
+    return _replace_files(spark, lines, new, deaths_path, ledger_path, objections)
+
+
+def erase_opposed_deaths(spark: SparkSession, objections: DataFrame, deaths_path: str) -> None:
+    """Remove from the deaths table every record that equals an objection in
+    name, birth date and death date, NULL equalling NULL.
+
+    Only the partitions of files that hold such records are written again; each
+    is replaced once its new content is complete, so after a stop a rerun removes
+    the rest.  Pass the same objections to later loads to keep the records out.
+    """
+    table = read_loaded_deaths(spark, deaths_path)
+    held = table.select("file_name", *OPPOSED_FIELDS).distinct()
+    kept = _unopposed(held, objections).groupBy("file_name").agg(F.count(F.lit(1)).alias("kept"))
+    all_names = held.groupBy("file_name").agg(F.count(F.lit(1)).alias("held"))
+    touched = file_names(all_names.join(kept, "file_name", "left").filter("kept IS NULL OR kept < held"))
+    if touched:
+        rest = _unopposed(of_files(table, touched), objections)
+        emptied = set(touched) - set(file_names(rest))
+        _write_file_partitions(rest, deaths_path)
+        _empty_file_partitions(spark, deaths_path, emptied)
 
 
 def refresh_republished_files(spark: SparkSession, lines: DataFrame, ledger_path: str, catalogue_df: DataFrame,
@@ -216,7 +251,7 @@ def refresh_republished_files(spark: SparkSession, lines: DataFrame, ledger_path
     again right after finds nothing stale.  Returns the current records of the stale files.
     """
     stale = catalogue.stale_files(read_ledger(spark, ledger_path), catalogue_df)
-    return _replace_files(spark, lines, _file_names(stale), deaths_path, ledger_path)
+    return _replace_files(spark, lines, file_names(stale), deaths_path, ledger_path)
 
 
 # Stored death counts, merged incrementally.
@@ -266,11 +301,11 @@ def merge_death_counts(spark: SparkSession, lines: DataFrame, counts_path: str)
     if version is None:
         return start_death_counts(spark, lines, counts_path)
     included = _included_files(spark, counts_path, version)
-    names = _file_names(register_lines(lines).select("file_name").distinct().join(included, "file_name", "left_anti"))
+    names = file_names(register_lines(lines).select("file_name").distinct().join(included, "file_name", "left_anti"))
     if not names:
         return read_death_counts(spark, counts_path)
     current = spark.read.parquet(version_path(counts_path, version) + "/" + COUNTS)
-    added = life_table.death_counts(parse_deaths(_of_files(lines, names)))
+    added = life_table.death_counts(parse_deaths(of_files(lines, names)))
     merged = (
         current.unionByName(added)
         .groupBy(*life_table.COUNT_KEYS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from obitus.plans.loads import _file_names, _of_files
+from obitus.plans.loads import file_names, of_files
 from obitus.sources.register import FIELD_NAMES, parse_deaths, register_lines
 from obitus.sources.storage import path_exists
 
@@ -38,9 +38,9 @@ def summarise_new_files(spark: SparkSession, lines: DataFrame, path: str) -> Dat
     """Summarise the files that have no summary yet, reading only their lines,
     and return the deaths per year by all summaries.  A rerun changes nothing."""
     done = read_summaries(spark, path).select("file_name").distinct()
-    new = _file_names(register_lines(lines).select("file_name").distinct().join(done, "file_name", "left_anti"))
+    new = file_names(register_lines(lines).select("file_name").distinct().join(done, "file_name", "left_anti"))
     if new:
-        summarise_files(spark, _of_files(lines, new), path)
+        summarise_files(spark, of_files(lines, new), path)
     return deaths_by_year(read_summaries(spark, path))
 
 

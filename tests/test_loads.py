@@ -185,3 +185,20 @@ def test_only_lines_of_wanted_files_are_scanned(spark, tmp_path, capsys):
     assert [r.value for r in wanted.collect()] == ["1"]
     wanted.explain("formatted")
     assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,a.txt)]" in capsys.readouterr().out
+
+
+def test_opposed_records_are_erased_and_stay_out(spark, tmp_path):
+    deaths, ledger = str(tmp_path / "deaths"), str(tmp_path / "ledger")
+    opposed, other = register_line("A*A/", birth=""), register_line("B*B/")
+    first = lines_df(spark, [("deces-2020.txt", opposed), ("deces-2020.txt", other), ("deces-2020.txt", other),
+                             ("deces-2021.txt", opposed), ("deces-2022.txt", other)])
+    loads.ingest_new_death_files(spark, first, ledger, deaths)
+    untouched = {f for f in (tmp_path / "deaths" / "file_name=deces-2022.txt").iterdir()}
+    objections = parse_deaths(lines_df(spark, [("x", opposed), ("x", opposed)]))
+    more = first.union(lines_df(spark, [("deces-2023.txt", opposed), ("deces-2023.txt", register_line("A*A/"))]))
+    for _ in range(2):
+        loads.erase_opposed_deaths(spark, objections, deaths)
+        loads.ingest_new_death_files(spark, more, ledger, deaths, objections)
+        rows = loads.read_loaded_deaths(spark, deaths).select("file_name", "full_name").collect()
+        assert sorted(map(tuple, rows)) == [("deces-2020.txt", "B*B/")] * 2 + [("deces-2022.txt", "B*B/"), ("deces-2023.txt", "A*A/")]
+    assert untouched == {f for f in (tmp_path / "deaths" / "file_name=deces-2022.txt").iterdir()}
