@@ -31,9 +31,9 @@ SCRIPT_ROW = BUCKETS
 @lru_cache(maxsize=1)
 def _letters() -> tuple[np.ndarray, np.ndarray]:
     """Which code points are letters, and their lower-case forms."""
-    signs = [chr(k) for k in range(0x110000)]
-    lower = np.array([ord(c.lower()) if len(c.lower()) == 1 else k for k, c in enumerate(signs)], np.uint32)
-    return np.array([c.isalpha() for c in signs]), lower
+    points = range(0x110000)
+    lower = np.fromiter((ord(c) if len(c := chr(k).lower()) == 1 else k for k in points), np.uint32)
+    return np.fromiter((chr(k).isalpha() for k in points), bool), lower
 
 
 def _words(points: np.ndarray) -> tuple[np.ndarray, ...]:

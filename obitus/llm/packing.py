@@ -79,7 +79,7 @@ def token_pieces(
                     upto += 1
                 owner, number, ids = [], [], []
                 for row, found in enumerate(words.of([_words(text) for text in texts[at:upto]]), at):
-                    whole = b"".join([*found, last])
+                    whole = found + last
                     cut = [whole[k : k + 4 * capacity] for k in range(0, len(whole), 4 * capacity)]
                     owner += [row] * len(cut)
                     number += range(len(cut))

@@ -7,8 +7,8 @@ import re
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ SPACE = "▁"
 SPACED_WORD = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
-#: Characters encoded at a time, which bounds the memory of a batch.
-BATCH_CHARS = 1 << 20
+#: Characters encoded at a time, which bounds the memory of a batch, and of words whose ids are held.
+BATCH_CHARS, HELD_CHARS = 1 << 20, 1 << 22
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -105,28 +105,23 @@ def load_model(model: bytes) -> Tokenizer:
 
 
 @lru_cache(maxsize=4)
-def text_encoder(model: bytes) -> Callable[[list[str]], list[list[int]]]:
-    """A function from texts to their token ids.
+def text_encoder(model: bytes) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their token ids, as 32-bit numbers.
 
     Where no piece goes on after a word's end and the normaliser only marks
     spaces, each different word is encoded once; otherwise whole texts are.
     """
     tokenizer, (_, _, normaliser) = load_model(model), _pieces(model)
 
-    def whole(texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encoded(by: Tokenizer, texts: list[str]) -> list[bytes]:
+        return [np.array(found.ids, np.int32).tobytes() for found in by.encode_batch_fast(texts, add_special_tokens=False)]
 
     if tokenizer.pre_tokenizer is None or normaliser.get(2) or normaliser.get(4, 1):
-        return whole
+        return lambda texts: encoded(tokenizer, texts)
     plain = Tokenizer(tokenizer.model)
-    words = WordTokens(lambda new: [found.ids for found in plain.encode_batch_fast(new, add_special_tokens=False)])
+    words = WordTokens(lambda new: encoded(plain, new), HELD_CHARS)
     first, split = SPACE if normaliser.get(3, 1) else "", re.compile(SPACED_WORD).findall
-
-    def by_words(texts: list[str]) -> list[list[int]]:
-        found = words.of([split(first + text.replace(" ", SPACE)) for text in texts])
-        return [list(chain.from_iterable(ids)) for ids in found]
-
-    return by_words
+    return lambda texts: words.of([split(first + text.replace(" ", SPACE)) for text in texts])
 
 
 def decode_tokens(tokenizer: Tokenizer, pieces: list[str], ids: list[int]) -> str:
@@ -175,10 +170,11 @@ def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_
                     size += len(texts[end])
                     end += 1
                 part = texts[start:end]
-                ids = [found if text else [] for found, text in zip(ids_of(part), part, strict=True)]
-                back = [decode_tokens(tokenizer, pieces, x) for x in ids]
+                ids = [np.frombuffer(found if text else b"", np.int32) for found, text in zip(ids_of(part), part, strict=True)]
+                same = [decode_tokens(tokenizer, pieces, x.tolist()) == text for x, text in zip(ids, part, strict=True)]
+                bounds = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"][start:end], pa.array(ids, pa.list_(pa.int32())), pa.array([a == b for a, b in zip(back, part)])],
+                    [batch["id"][start:end], pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids))), pa.array(same)],
                     names=["id", "token_ids", "restored"],
                 )
                 start = end

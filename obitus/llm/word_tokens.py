@@ -4,27 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-#: Characters of words whose ids are held; beyond it, they are worked out anew.
+#: Characters of words whose ids are held (a word takes about 200 bytes of memory);
+#: beyond it, they are worked out anew.
 HELD_CHARS = 1 << 23
 
 
 class WordTokens:
     """Token ids of texts whose words can be encoded one by one.
 
-    ``encode`` turns a list of words into their ids, as bytes or any other
-    sequences that the caller joins.  Most words of a corpus repeat, so looking
-    them up costs much less than encoding whole texts.
+    ``encode`` turns a list of words into the bytes of their ids.  Most words of a
+    corpus repeat, so looking them up costs much less than encoding whole texts.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list]):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], held_chars: int | None = None):
         self.encode, self.known, self.chars = encode, {}, 0
+        self.held_chars = held_chars or HELD_CHARS
 
-    def of(self, texts: list[list[str]]) -> list[list]:
-        """For each text, given as its words, the ids of each word."""
-        if self.chars > HELD_CHARS:
+    def of(self, texts: list[list[str]]) -> list[bytes]:
+        """For each text, given as its words, the ids of all of them."""
+        if self.chars > self.held_chars:
             self.known, self.chars = {}, 0
         new = list(set().union(*texts) - self.known.keys())
         if new:
             self.known.update(zip(new, self.encode(new), strict=True))
             self.chars += sum(map(len, new))
-        return [list(map(self.known.__getitem__, words)) for words in texts]
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]

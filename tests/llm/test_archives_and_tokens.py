@@ -4,6 +4,7 @@ import os
 import random
 import struct
 
+import numpy as np
 import sentencepiece
 
 from obitus.llm.sentencepiece import encode_texts, load_model, text_encoder
@@ -57,7 +58,7 @@ def test_tokens_equal_those_of_the_sentencepiece_library(spark):
     wrong = [t for t, i in zip(texts, ids) if i != plain.encode(t)]
     assert not wrong, (len(wrong), min(wrong, key=len))
     by_words = text_encoder(open(MODEL, "rb").read())(texts)
-    assert [x if t else [] for x, t in zip(by_words, texts)] == ids
+    assert [np.frombuffer(x, np.int32).tolist() if t else [] for x, t in zip(by_words, texts)] == ids
     docs = spark.createDataFrame([(k, t, 0) for k, t in enumerate([*texts[:50], None, ""])], "doc_id long, text string, id int")
     for row in encode_texts(docs, MODEL).collect():
         text = (texts[:50] + [None, ""])[row.doc_id] or ""

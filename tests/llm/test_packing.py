@@ -34,8 +34,8 @@ def test_pieces_hold_the_tokenizers_ids(spark, tokenizer_file):
 
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(word_tokens, "HELD_CHARS", 3)
-    words = word_tokens.WordTokens(lambda new: [word.upper() for word in new])
-    assert [words.of([["ab", "cd"], [], ["ab"]]) for _ in range(3)] == [[["AB", "CD"], [], ["AB"]]] * 3
+    words = word_tokens.WordTokens(lambda new: [word.upper().encode() for word in new])
+    assert [words.of([["ab", "cd"], [], ["ab"]]) for _ in range(3)] == [[b"ABCD", b"", b"AB"]] * 3
     assert words.chars == 4
 
 
