@@ -181,7 +181,7 @@ def test_full_load_new_files_and_refresh_share_one_table(spark, tmp_path):
 def test_only_lines_of_wanted_files_are_scanned(spark, tmp_path, capsys):
     path = str(tmp_path / "lines")
     lines_df(spark, [("a.txt", "1"), ("b.txt", "2")]).write.parquet(path)
-    wanted = loads._of_files(spark.read.parquet(path), ["a.txt"])
+    wanted = loads.of_files(spark.read.parquet(path), ["a.txt"])
     assert [r.value for r in wanted.collect()] == ["1"]
     wanted.explain("formatted")
     assert "PushedFilters: [IsNotNull(file_name), EqualTo(file_name,a.txt)]" in capsys.readouterr().out

@@ -16,6 +16,10 @@ REPORTS = [
 ]
 
 
+# Reports that fit a curve in Python, once, to tables that Spark has aggregated.
+FITTED = ["closed_life_table", "forecast_death_rates", "mortality_waves"]
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -23,6 +27,10 @@ def _plan(df):
 @pytest.mark.parametrize("name,report", REPORTS, ids=[n for n, _ in REPORTS])
 def test_no_python_in_plan(spark, sf001, name, report):
     plan = _plan(report(spark, sf001))
+    if name in FITTED:
+        fit = plan.index("FlatMapGroupsInPandas")
+        assert fit < plan.index("HashAggregate") < plan.index("FileScan")
+        plan = plan[:fit] + plan[fit + len("FlatMapGroupsInPandas"):]
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
 
