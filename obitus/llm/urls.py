@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obitus.llm.stages import stored
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Bits of the filter per listed URL, and the most 64-bit blocks it may have
 #: (8 MB).  A longer list gives more false hits, which the join removes.
@@ -26,10 +28,10 @@ def bloom_filter(keys: DataFrame, blocks: int) -> Column:
     """Blocked Bloom filter over the strings in column ``key``, as a scalar
     array of 64-bit blocks; each key sets up to four bits of one block."""
     marks = keys.select(_block("key", blocks).alias("block"), _bits("key").alias("bits"))
-    merged = marks.groupBy("block").agg(F.bit_or("bits").alias("bits"))
-    by_block = merged.agg(F.map_from_entries(F.collect_list(F.struct("block", "bits"))).alias("bits"))
-    every = F.sequence(F.lit(0), F.lit(blocks - 1))
-    return by_block.select(F.transform(every, lambda k: F.coalesce(F.try_element_at("bits", k), F.lit(0)))).scalar()
+    unset = keys.sparkSession.range(blocks).select(F.col("id").cast("int"), F.lit(0).cast("long"))
+    merged = marks.union(unset).groupBy("block").agg(F.bit_or("bits").alias("bits"))
+    ordered = merged.agg(F.sort_array(F.collect_list(F.struct("block", "bits"))).alias("blocks"))
+    return ordered.select("blocks.bits").scalar()
 
 
 def may_hold(bloom: Column, key: Column, blocks: int) -> Column:
@@ -49,6 +51,11 @@ def _bits(key) -> Column:
     return bits
 
 
+def _labels(host: str) -> Column:
+    """Number of labels of a host name."""
+    return F.length(host) - F.length(F.replace(F.col(host), F.lit("."), F.lit(""))) + 1
+
+
 def judge_urls(
     pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url", default: str = "allow"
 ) -> DataFrame:
@@ -59,35 +66,36 @@ def judge_urls(
     The longest rule (host and path together) wins, then the longer host, then
     the verdict later in the alphabet, so ``block`` goes before ``allow``.
 
-    Each URL's possible rules (its host's suffixes with the starts of its path)
-    pass a Bloom filter of the listed ones, and those left are looked up by an
-    exact hash join.
+    Each URL's possible rules (its host's suffixes with the starts of its path,
+    in the sizes that listed rules have) pass a Bloom filter of the listed ones,
+    and those left are looked up by an exact hash join.
 
     Returns one row per input row: ``id_col``, ``host``, ``path``, ``rule``
     (null if none fits) and ``verdict`` (``default`` if none fits).  A null URL
     or one without ``://`` has empty host and path, which no rule fits.  Rules
-    with a null column or an empty host are left out; other columns are ignored.
+    that can fit no URL are left out: those with a null column, an empty host or
+    one with a slash, or a path that starts with anything but a slash.  Other
+    columns are ignored.
     """
     urls = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
-    listed = (
-        rules.select(F.translate("host", UPPER, LOWER).alias("host"), "path", "verdict")
-        .filter("host != '' and path is not null and verdict is not null")
-        .groupBy(F.concat("host", "path").alias("key"), F.length("host").alias("host_length"))
-        .agg(F.max("verdict").alias("verdict"), F.max(F.length("path")).alias("path_length"))
-    )
-    size = listed.count()
-    blocks = min(MAX_BLOCKS, max(1, size * BITS_PER_URL // 64 + 1))
-    lengths = listed.agg(F.sort_array(F.collect_set("path_length"))).scalar()
-    labels = F.split("host", r"\.")
-    hosts = F.transform(
-        F.sequence(F.lit(1), F.size(labels)), lambda k: F.array_join(F.slice(labels, k, F.size(labels)), ".")
+    fitting = "host != '' and instr(host, '/') = 0 and (path = '' or startswith(path, '/')) and verdict is not null"
+    listed = stored(
+        rules.select(F.translate("host", UPPER, LOWER).alias("host"), "path", "verdict").filter(fitting)
+        .groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
+        .select(F.concat("host", "path").alias("key"), F.length("host").alias("host_length"), "verdict",
+                F.struct(_labels("host").alias("labels"), F.length("path").alias("start")).alias("shape")),
+        "rules",
     )
+    blocks = min(MAX_BLOCKS, listed.count() * BITS_PER_URL // 64 + 1)
+    shapes = listed.agg(F.collect_set("shape")).scalar()
+    in_reach = lambda shape: (shape.labels <= F.col("labels")) & (shape.start <= F.length("path"))
     possible = (
         urls.select("host", "path").filter("host != ''").distinct()
-        .withColumns({"hosts": hosts, "lengths": lengths, "bloom": bloom_filter(listed, blocks)})
-        .withColumn("starts", F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.left("path", n)))
-        .withColumn("keys", F.flatten(F.transform("hosts", lambda h: F.transform("starts", lambda p: F.concat(h, p)))))
-        .select("host", "path", F.explode(F.filter("keys", lambda k: may_hold(F.col("bloom"), k, blocks))).alias("key"))
+        .withColumns({"labels": _labels("host"), "shapes": shapes})
+        .select("host", "path", F.explode(F.filter("shapes", in_reach)).alias("shape"))
+        .withColumn("key", F.concat(F.expr("substring_index(host, '.', -shape.labels)"), F.left("path", F.col("shape.start"))))
+        .filter(may_hold(bloom_filter(listed, blocks), F.col("key"), blocks))
+        .select("host", "path", "key")
     )
     best = F.max(F.struct(F.length("key"), "host_length", "verdict", "key"))
     judged = possible.join(listed, "key").groupBy("host", "path").agg(best.alias("best"))
