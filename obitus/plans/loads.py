@@ -37,6 +37,7 @@ from obitus.sources.storage import (
     write_json_lines,
     write_parquet,
 )
+from obitus.sources.validated import MALFORMED, read_quarantine, validated_rows
 from obitus.sources.workbook import read_sheet_exports
 
 LEDGER_SCHEMA = "file_name string, loaded_at timestamp"
@@ -118,15 +119,11 @@ def resolve_corrected_deaths(spark: SparkSession, records: DataFrame, path: str)
     return spark.read.parquet(path)
 
 
-def quarantine_malformed_lines(spark: SparkSession, lines: DataFrame, deaths_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid lines' records to the deaths table and malformed lines,
-    with their reason, to the quarantine table; return the quarantine."""
-    classified = audit.classify_lines(lines)
-    valid = classified.filter(F.col("reason").isNull()).drop("value", "reason")
-    write_parquet(valid, deaths_path)
-    bad = classified.filter(F.col("reason").isNotNull()).select("file_name", "value", "reason")
-    write_parquet(bad, quarantine_path)
-    return spark.read.parquet(quarantine_path)
+def quarantine_malformed_lines(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Write the records of valid lines and, apart from them, the malformed lines
+    with their reason; return the latter.  ``read_valid_records`` reads the former."""
+    write_parquet(validated_rows(audit.classify_lines(lines)), path, partition_by=[MALFORMED])
+    return read_quarantine(spark, path)
 
 
 # Incremental loads.

@@ -44,7 +44,7 @@ def deduplicate_death_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "quarantine_malformed_lines")
-    return loads.quarantine_malformed_lines(spark, T.death_lines(spark, folder), f"{run}/deaths", f"{run}/quarantine")
+    return loads.quarantine_malformed_lines(spark, T.death_lines(spark, folder), f"{run}/lines")
 
 
 def resolve_corrected_deaths(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,14 +7,12 @@ read once however often the job restarts.
 
 Sinks are exactly once:
 
-* record tables use Spark's file sink, whose commit log makes a batch's
+* record tables, the quarantine among them, use Spark's file sink, whose commit log makes a batch's
   files visible only when the batch commits;
 * counts are running aggregates in the state store, with no watermark, so
   no late record is ever dropped; each batch writes the whole current result
   as a new version of the table, and readers take the latest complete
-  version, so a replayed batch rewrites the same version;
-* the valid/quarantine split writes each batch into a partition named by
-  its batch id, overwritten on replay.
+  version, so a replayed batch rewrites the same version.
 """
 
 from __future__ import annotations
@@ -28,11 +26,10 @@ from obitus.functions.ages import DAYS_PER_YEAR
 from obitus.operators import audit, life_table, reports
 from obitus.sources.register import RECORD_SCHEMA, REGISTER_FILE_SUFFIX, parse_deaths, register_lines, located
 from obitus.sources.storage import latest_version, remove_folder, version_path
+from obitus.sources.validated import MALFORMED, read_quarantine, validated_rows
 
 LINE_SCHEMA = "file_name string, value string"
 RECORDS_WITH_FILE_SCHEMA = "file_name string, " + RECORD_SCHEMA
-# Partition column of batch-keyed outputs.
-BATCH_COLUMN = "batch_id"
 # Age up to which arriving files are read: all of them, whatever their date.
 MAX_FILE_AGE = "36500d"
 
@@ -158,28 +155,10 @@ def mean_age_from_sums(sums: DataFrame, min_count: int = reports.MIN_RECORDS) ->
     )
 
 
-def quarantine_stream(spark: SparkSession, lines: DataFrame, deaths_path: str, quarantine_path: str,
-                      checkpoint: str) -> DataFrame:
-    """Validate arriving lines: valid records to the deaths table, malformed
-    lines with their reason to the quarantine.  Returns the quarantine."""
-    classified = audit.classify_lines(lines)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn(BATCH_COLUMN, F.lit(batch_id)).persist()
-        try:
-            for path, rows in (
-                (deaths_path, batch.filter(F.col("reason").isNull()).drop("value", "reason")),
-                (quarantine_path, batch.filter(F.col("reason").isNotNull()).select("file_name", "value", "reason", BATCH_COLUMN)),
-            ):
-                (
-                    rows.write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy(BATCH_COLUMN)
-                    .parquet(path)
-                )
-        finally:
-            batch.unpersist()
-
-    _run(classified.writeStream.foreachBatch(write), checkpoint)
-    quarantine_schema = f"file_name string, value string, reason string, {BATCH_COLUMN} bigint"
-    return spark.read.schema(quarantine_schema).parquet(quarantine_path).drop(BATCH_COLUMN)
+def quarantine_stream(spark: SparkSession, lines: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Validate arriving lines: store valid ones' records and, apart from them,
+    the malformed lines with their reason.  Returns the latter;
+    ``read_valid_records`` reads the former."""
+    rows = validated_rows(audit.classify_lines(lines))
+    _run(rows.writeStream.format("parquet").option("path", path).partitionBy(MALFORMED), checkpoint)
+    return read_quarantine(spark, path)

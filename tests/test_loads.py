@@ -11,6 +11,7 @@ from obitus.operators import life_table
 from obitus.plans import loads
 from obitus.sources.register import parse_deaths
 from obitus.sources.storage import materialize_once
+from obitus.sources.validated import read_valid_records
 from tests.lines import lines_df, register_line
 
 
@@ -89,9 +90,12 @@ def test_quarantine_split(spark, tmp_path):
         ("a.txt", register_line(birth="20200102", death="20200101")),
         ("a.txt", register_line(birth="00000000", place="")),
     ])
-    bad = loads.quarantine_malformed_lines(spark, lines, str(tmp_path / "d"), str(tmp_path / "q"))
+    bad = loads.quarantine_malformed_lines(spark, lines, str(tmp_path / "lines"))
     assert sorted(r.reason for r in bad.collect()) == ["birth_after_death", "death_date", "empty", "length"]
-    assert spark.read.parquet(str(tmp_path / "d")).count() == 2
+    assert {r.birth_date is None for r in read_valid_records(spark, str(tmp_path / "lines")).collect()} == {True, False}
+    good = loads.quarantine_malformed_lines(spark, lines.limit(1), str(tmp_path / "lines"))
+    assert good.count() == 0 and read_valid_records(spark, str(tmp_path / "lines")).count() == 1
+    assert loads.quarantine_malformed_lines(spark, lines.limit(0), str(tmp_path / "lines")).count() == 0
 
 
 class _Context:

@@ -3,6 +3,7 @@ run restarts from the checkpoint and must add only the new files."""
 
 from obitus.operators import life_table, reports
 from obitus.sources.register import parse_deaths
+from obitus.sources.validated import read_valid_records
 from obitus.streaming import register as S
 from tests.lines import lines_df, register_line
 
@@ -64,9 +65,9 @@ def test_stream_mean_age_threshold_on_final_counts(spark, tmp_path):
 
 def test_stream_quarantine(spark, tmp_path):
     out = _run_twice(spark, tmp_path, lambda s: S.quarantine_stream(
-        spark, s, str(tmp_path / "d"), str(tmp_path / "q"), str(tmp_path / "c")))
+        spark, s, str(tmp_path / "lines"), str(tmp_path / "c")))
     assert [r.reason for r in out.collect()] == ["empty"]
-    assert spark.read.parquet(str(tmp_path / "d")).count() == 3
+    assert read_valid_records(spark, str(tmp_path / "lines")).count() == 3
 
 
 def test_text_landing(spark, tmp_path):
