@@ -19,8 +19,18 @@ GROUP = ["part", "bucket", "low", "high"]
 
 
 def block_pairs(rows: DataFrame, block_rows: int) -> DataFrame:
+    """The rows of ``dealt_to_groups``, sorted so that each group is contiguous."""
+    return gathered(dealt_to_groups(rows, block_rows))
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Bring each group's rows together, in order."""
+    return rows.repartition(*GROUP).sortWithinPartitions(*GROUP)
+
+
+def dealt_to_groups(rows: DataFrame, block_rows: int) -> DataFrame:
     """Deal the rows of each bucket into groups of at most about twice
-    ``block_rows`` rows, sorted so that each group is contiguous.
+    ``block_rows`` rows.
 
     ``rows`` has columns ``part`` (int), ``bucket`` (long) and ``id`` (long)
     besides those to compare.  Buckets with one row are dropped.  Adds
@@ -33,12 +43,8 @@ def block_pairs(rows: DataFrame, block_rows: int) -> DataFrame:
     sized = rows.join(sizes, ["part", "bucket"]).withColumn("blocks", blocks)
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     paired = sized.withColumn("block", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return (
-        paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("size", "blocks", "other")
-        .repartition(*GROUP)
-        .sortWithinPartitions(*GROUP)
-    )
+    ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return paired.withColumns(ends).drop("size", "blocks", "other")
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:

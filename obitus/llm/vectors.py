@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
-from obitus.llm.buckets import block_pairs, whole_groups
+from obitus.llm.buckets import dealt_to_groups, gathered, whole_groups
 from obitus.llm.graph import components, join_labels
 from obitus.llm.stages import stored
 
@@ -61,7 +62,8 @@ def near_duplicate_vectors(
     Vectors that are null, empty, zero or hold null or non-finite numbers, and
     rows whose group or id is null, link with nothing: 0 links, own id (kept
     is true for a null id).  Vectors of different lengths never link.  Repeated
-    rows count as separate vectors.  Other columns are ignored.
+    rows count as separate vectors; different vectors with one id share its links.
+    Other columns are ignored.
     """
     rows = vectors.select(
         F.col(id_col).cast("long").alias("id"), F.col(group_col).alias("grp"), F.col(vector_col).alias("vector")
@@ -78,10 +80,14 @@ def near_duplicate_vectors(
         partial(_hash_batches, projections=projections, tables=tables),
         "id long, copies long, grp long, vector binary, keys array<long>",
     )
-    by_table = stored(hashed, "vectors").select("*", F.posexplode("keys").alias("part", "bucket"))
+    hashed = stored(hashed.withColumn("row", F.monotonically_increasing_id()), "vectors")
+    # vectors are large: they join only once it is known which rows share a bucket
+    shared = dealt_to_groups(hashed.select("row", F.col("row").alias("id"), F.posexplode("keys").alias("part", "bucket")), block_rows)
+    compared = shared.drop("id").join(hashed, "row").withColumn("keys", F.slice("keys", F.lit(1), F.col("part"))).drop("row")
+    number = np.float32 if isinstance(distinct.schema["vector"].dataType.elementType, FloatType) else np.float64
     found = stored(
-        block_pairs(by_table, block_rows).mapInArrow(
-            partial(_compare_batches, min_cosine=min_cosine), "id long, links long, root long"
+        gathered(compared).mapInArrow(
+            partial(_compare_batches, min_cosine=min_cosine, number=number), "id long, links long, root long"
         ),
         "vectors",
     )
@@ -108,17 +114,20 @@ def near_duplicate_vectors(
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1, in double precision."""
+    vectors = vectors.astype(np.float64)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _hash_batches(batches: Iterable[pa.RecordBatch], projections: int, tables: int) -> Iterator[pa.RecordBatch]:
-    """Add each vector's bucket in every table, and pack the vector as doubles."""
+    """Add each vector's bucket in every table, and pack the vector's numbers."""
     planes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
     for batch in batches:
         column = batch["vector"]
         lengths = np.diff(column.offsets.to_numpy())
-        flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+        flat = column.flatten().to_numpy(zero_copy_only=False)
+        flat = flat if flat.dtype == np.float32 else flat.astype(np.float64)
         starts = np.concatenate([[0], np.cumsum(lengths)])[:-1]
         group = batch["grp"].to_numpy()
         packed = np.empty(batch.num_rows, object)
@@ -133,10 +142,10 @@ def _hash_batches(batches: Iterable[pa.RecordBatch], projections: int, tables: i
                 )
             directions, offsets, mix = planes[size]
             at = np.flatnonzero(lengths == size)
-            unit = _unit(flat[starts[at][:, None] + np.arange(size)])
-            steps = np.floor((unit @ directions + offsets) / STEP).astype(np.int64)
+            numbers = flat[starts[at][:, None] + np.arange(size)]
+            steps = np.floor((_unit(numbers) @ directions + offsets) / STEP).astype(np.int64)
             keys[at] = (steps * mix).reshape(len(at), tables, projections).sum(axis=2) ^ (group[at] + size)[:, None]
-            for k, row in zip(at, unit, strict=True):
+            for k, row in zip(at, numbers, strict=True):
                 packed[k] = row.tobytes()
         key_lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, tables, dtype=np.int32), pa.array(keys.ravel()))
         yield pa.RecordBatch.from_arrays(
@@ -145,7 +154,7 @@ def _hash_batches(batches: Iterable[pa.RecordBatch], projections: int, tables: i
         )
 
 
-def _compare_batches(batches: Iterable[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:
+def _compare_batches(batches: Iterable[pa.RecordBatch], min_cosine: float, number: type) -> Iterator[pa.RecordBatch]:
     """Compare the rows of each group exactly.
 
     A pair that shares buckets in several tables counts in the first of them
@@ -156,18 +165,17 @@ def _compare_batches(batches: Iterable[pa.RecordBatch], min_cosine: float) -> It
         table = table.combine_chunks()
         ids, copies, group = (table[name].to_numpy() for name in ("id", "copies", "grp"))
         part, block, low, high = (table[name].to_numpy() for name in ("part", "block", "low", "high"))
-        keys = table["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        vectors = table["vector"].combine_chunks()
+        all_keys, key_at = table["keys"].combine_chunks().flatten().to_numpy(), np.concatenate([[0], np.cumsum(part, dtype=np.int64)])
+        packed = table["vector"].to_pylist()
+        size = max(map(len, packed))  # shorter ones are filled up with zeros
+        units = _unit(np.frombuffer(b"".join(x.ljust(size, b"\0") for x in packed), number).reshape(len(ids), -1))
         links, roots = np.zeros(len(ids), np.int64), ids.copy()
         for start, end in zip(starts[:-1], starts[1:], strict=True):
-            packed = vectors[start:end].to_pylist()
-            if len({len(x) for x in packed}) != 1:  # two buckets that happen to share a number
-                size = max(map(len, packed))
-                packed = [x.ljust(size, b"\0") for x in packed]
-            unit = np.frombuffer(b"".join(packed)).reshape(end - start, -1)
+            unit = units[start:end]
+            keys = all_keys[key_at[start] : key_at[end]].reshape(end - start, part[start])
             first, second = np.nonzero(np.triu(unit @ unit.T >= min_cosine, 1))
             a, b = first + start, second + start
-            earlier = (keys[a, : part[start]] == keys[b, : part[start]]).any(axis=1)
+            earlier = (keys[first] == keys[second]).any(axis=1)
             fresh = ~earlier & (group[a] == group[b]) & ((block[a] != block[b]) | (low[start] == high[start]))
             first, second, a, b = first[fresh], second[fresh], a[fresh], b[fresh]
             if len(a):

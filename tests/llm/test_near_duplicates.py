@@ -105,3 +105,15 @@ def test_texts_match_brute_force(spark):
     nameless = spark.createDataFrame([(None, "a b"), (4, "a b"), (None, "c d e"), (4, "a b")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicate_texts(nameless).collect()) == [(0, 0), (0, 4), (4, 4), (4, 4)]
     assert near_duplicate_texts(frame.limit(0)).count() == 0
+
+
+def test_default_setting_finds_nearly_all_pairs_at_the_threshold(spark):
+    rng = np.random.default_rng(7)
+    first, other = rng.normal(size=(2, 1000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    second = 0.931 * first + np.sqrt(1 - 0.931**2) * other
+    rows = [(k, "a", v.tolist()) for k, v in enumerate(np.vstack([first, second]))]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, label string, embedding array<double>"))
+    assert found.filter("vec_id >= 1000 and component_id = vec_id - 1000").count() >= 990
