@@ -11,13 +11,16 @@ def deaths_by_band(counts: DataFrame, bands: DataFrame) -> DataFrame:
     ``counts`` holds deaths per department, year and age, ``bands`` the population
     bands; rows with the same code are summed and bands without people left out.
     An open band takes all higher ages.  Both sides are aggregates bounded by
-    departments x years x ages, joined on department and year.
+    departments x years x ages, joined on department and year.  The age condition
+    is never NULL: otherwise the optimizer would require an age of every death,
+    and work it out a second time, far more slowly, on each register line.
     """
     people = bands.groupBy("department", *BAND).agg(F.sum("population").alias("population")).filter("population > 0")
     deaths = counts.select("department", "year", F.col("age").alias("at"), F.col("deaths").alias("died"))
+    in_band = (F.col("at") >= F.col("age_from")) & (F.col("age_to").isNull() | (F.col("at") <= F.col("age_to")))
     inside = (
         people["department"].eqNullSafe(deaths["department"]) & people["year"].eqNullSafe(deaths["year"])
-        & (F.col("at") >= F.col("age_from")) & (F.col("age_to").isNull() | (F.col("at") <= F.col("age_to")))
+        & F.coalesce(in_band, F.lit(False))
     )
     return (
         people.join(deaths, inside, "left")

@@ -6,7 +6,9 @@ import math
 import numpy as np
 import pytest
 
-from obitus.operators import closed_table, forecast, waves
+from obitus.functions import full_department_of
+from obitus.operators import closed_table, forecast, life_table, standardised, waves
+from obitus.sources.register import parse_deaths
 
 BANDS = "year int, department string, age_from int, age_to int, population bigint"
 COUNTS = "department string, year int, age int, deaths bigint"
@@ -73,3 +75,16 @@ def test_forecast_goes_on_with_a_steady_course(spark):
     assert len(single) == 4  # one year alone shows no change
     assert all(r.rate == pytest.approx(found[2010 + 1, r.age_from, r.age_to] * math.exp(0.03 if r.age_from else 0.01), rel=1e-6) for r in single)
     assert forecast.forecast_death_rates(banded, 2050, 2).count() == 0
+
+
+def _register_filters(report, spark, tmp_path):
+    """The conditions under which a report on stored register lines keeps a line."""
+    spark.createDataFrame([("deces-2000.txt", "x" * 176)], "file_name string, value string").write.parquet(f"{tmp_path}/lines")
+    counts = life_table.death_counts(parse_deaths(spark.read.parquet(f"{tmp_path}/lines")), department=full_department_of)
+    plan = report(counts, spark.createDataFrame([(2000, "01", 0, 89, 90_000)], BANDS))._jdf.queryExecution().optimizedPlan().toString()
+    return [line for line in plan.splitlines() if "Filter" in line and "163" in line]
+
+
+def test_forecast_works_out_no_ages_to_keep_register_lines(spark, tmp_path):
+    found = _register_filters(lambda c, b: forecast.forecast_death_rates(standardised.deaths_by_band(c, b)), spark, tmp_path)
+    assert found and not any("last_day" in line for line in found)
