@@ -88,3 +88,15 @@ def _register_filters(report, spark, tmp_path):
 def test_forecast_works_out_no_ages_to_keep_register_lines(spark, tmp_path):
     found = _register_filters(lambda c, b: forecast.forecast_death_rates(standardised.deaths_by_band(c, b)), spark, tmp_path)
     assert found and not any("last_day" in line for line in found)
+
+
+def test_mortality_ratio_works_out_no_ages_to_keep_register_lines(spark, tmp_path):
+    found = _register_filters(lambda c, b: standardised.mortality_ratio(standardised.deaths_by_band(c, b)), spark, tmp_path)
+    assert found and not any("last_day" in line for line in found)
+
+
+def test_deaths_without_an_age_or_outside_the_bands_count_nowhere(spark):
+    bands = spark.createDataFrame([(2000, "01", 0, 4, 100), (2000, "01", 90, None, 10), (2000, "02", 0, 4, 300)], BANDS)
+    counts = spark.createDataFrame([("01", 2000, 3, 2), ("01", 2000, None, 5), ("01", 2000, 50, 7), ("01", 2000, 99, 1), ("01", None, 3, 9)], COUNTS)
+    found = {r.department: (r.deaths, r.expected) for r in standardised.mortality_ratio(standardised.deaths_by_band(counts, bands)).collect()}
+    assert found == {"01": (3, pytest.approx(1.5)), "02": (0, pytest.approx(1.5))}
