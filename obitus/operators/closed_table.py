@@ -68,10 +68,14 @@ def closed_life_table(counts: DataFrame, bands: DataFrame) -> DataFrame:
     """
     people = population_by_age(bands).groupBy("department", "year", "age").agg(F.sum("population").alias("population"))
     people = people.filter("population > 0")
-    deaths = match_on_keys(counts, people, ["department", "year", "age"]).groupBy("year", "age").agg(F.sum("deaths").alias("deaths"))
-    ages = people.groupBy("year", "age").agg(F.sum("population").alias("population")).join(deaths, ["year", "age"], "left")
+    deaths = match_on_keys(counts, people, ["department", "year", "age"]).select("year", "age", "deaths", F.lit(0).alias("population"))
+    # Added up, not joined: a join on the age would have the optimizer work it
+    # out a second time on each register line.
+    ages = people.select("year", "age", F.lit(0).alias("deaths"), "population").unionByName(deaths).groupBy("year", "age").agg(
+        F.sum("deaths").alias("deaths"), F.sum("population").alias("population")
+    )
     first_open = bands.groupBy("year").agg((F.max("age_to") + 1).alias("first_open")).filter("first_open IS NOT NULL")
     return (
-        ages.fillna(0, ["deaths"]).join(first_open, "year").groupBy("year")
+        match_on_keys(ages, first_open, ["year"]).groupBy("year")
         .applyInPandas(_year_table, "year int, age int, fitted boolean, p double, life_expectancy double")
     )

@@ -100,3 +100,8 @@ def test_deaths_without_an_age_or_outside_the_bands_count_nowhere(spark):
     counts = spark.createDataFrame([("01", 2000, 3, 2), ("01", 2000, None, 5), ("01", 2000, 50, 7), ("01", 2000, 99, 1), ("01", None, 3, 9)], COUNTS)
     found = {r.department: (r.deaths, r.expected) for r in standardised.mortality_ratio(standardised.deaths_by_band(counts, bands)).collect()}
     assert found == {"01": (3, pytest.approx(1.5)), "02": (0, pytest.approx(1.5))}
+
+
+def test_closed_life_table_works_out_no_ages_to_keep_register_lines(spark, tmp_path):
+    found = _register_filters(closed_table.closed_life_table, spark, tmp_path)
+    assert found and not any("last_day" in line for line in found)
