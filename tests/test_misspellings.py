@@ -4,6 +4,7 @@ import datetime
 import random
 from collections import Counter, defaultdict
 
+from obitus.operators import misspellings
 from obitus.operators.misspellings import link_misspelled
 
 SCHEMA = "full_name string, sex int, birth_date date, death_date date"
@@ -59,3 +60,19 @@ def test_a_chain_is_one_death(spark):
 
 def test_no_records(spark):
     assert link_misspelled(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_small_and_large_groups_give_the_same_links(spark):
+    draw = random.Random(5)
+    rows = [("".join(draw.choices("abé*", k=draw.randint(0, 9))), 1, DAY, DAY + datetime.timedelta(draw.choice([0, 1, 1, 1]))) for _ in range(150)]
+    records = spark.createDataFrame(rows, SCHEMA)
+    for compared in (0, 60, 1000):
+        assert {tuple(r) for r in link_misspelled(records, 2, compared).collect()} == expected(rows, 2)
+
+
+def test_only_names_of_large_groups_are_cut_into_pieces(spark, monkeypatch):
+    cut, pieces = [], misspellings._sharing_pieces
+    monkeypatch.setattr(misspellings, "_sharing_pieces", lambda names, changes: cut.append(names) or pieces(names, changes))
+    rows = [(f"{who}*{day}/", 1, DAY, DAY + datetime.timedelta(day)) for day in range(5) for who in ("DURAND", "MOREL", "PETIT")[day > 0:]]
+    link_misspelled(spark.createDataFrame(rows, SCHEMA), 2, 2)
+    assert sorted(r.full_name for r in cut[0].collect()) == ["DURAND*0/", "MOREL*0/", "PETIT*0/"]
