@@ -70,6 +70,28 @@ def test_model_learns_from_the_words_before(spark):
     assert all(r.score > 0.7 * r.base_score for r in rows)
 
 
+def test_words_before_tell_apart_words_of_one_class(spark):
+    # Made-up texts: both last words have one ending and are equally frequent.
+    docs = spark.createDataFrame([(k, t) for k, t in enumerate(["red apple", "blue angle"] * 300 + ["red angle", "blue apple"])], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, language_model.learn_model(docs.filter("doc_id < 600"))).collect()}
+    assert scores[0] > scores[600] + 0.5 and scores[1] > scores[601] + 0.5
+
+
+def test_chances_of_all_outcomes_add_up_to_one():
+    rng = np.random.default_rng(4)
+    amounts, kinds = rng.integers(1, 900, 200), rng.integers(0, language_model.CLASSES, 200)
+    sums = np.bincount(kinds, amounts + 0.5, language_model.CLASSES) + 0.5
+    vocabulary = language_model.Vocabulary(np.arange(200), amounts, kinds, sums)
+    weights = rng.normal(size=1 << language_model.CELL_BITS)
+    places = np.array([(7, 9, k) for k in range(len(vocabulary.sums))], np.uint16)
+    row, node, side, cells = vocabulary.decisions(places)
+    for scale in (0, 1):
+        odds = vocabulary.prior[node] + scale * sum(weights[c] for c in cells)
+        chances = np.exp(-np.bincount(row, np.log1p(np.exp(np.where(side, -odds, odds)))))
+        assert abs(chances.sum() - 1) < 1e-6
+        assert scale or np.allclose(chances, vocabulary.sums / vocabulary.sums.sum(), rtol=1e-4)
+
+
 def test_quality_learns_from_one_bad_passage(spark):
     rng = np.random.default_rng(3)
     good = lambda n: " ".join(rng.choice(["plain", "words", "follow", "each", "other."], n))
