@@ -1,8 +1,10 @@
 import itertools
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from obitus.llm import language_model
 from obitus.llm.languages import best_path, identify_languages, learn_languages
@@ -77,6 +79,24 @@ def test_words_before_tell_apart_words_of_one_class(spark):
     assert scores[0] > scores[600] + 0.5 and scores[1] > scores[601] + 0.5
 
 
+def test_words_of_many_texts_take_little_memory():
+    texts = pa.array([f"some words {k} of text {k % 7} " * 20 for k in range(8000)] + [None, ""])
+    next(language_model._more_tokens(texts))
+    tracemalloc.start()
+    found = sum(len(words) for words, _, _ in language_model._more_tokens(texts))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == 8000 * 121 + 2
+    assert peak < 32 << 20  # tables of 2 MB of text at once took over 80 MB
+
+
+def test_places_are_read_where_they_lie():
+    sent = [np.arange(3 * n, dtype=np.uint16).reshape(-1, 3) + n for n in (5, 1, 4, 2)]
+    rows = pa.record_batch({"places": pa.array([None, *(x.tobytes() for x in sent)])})
+    for start, stop in (1, 5), (2, 4), (4, 5):
+        assert np.array_equal(language_model._sent(rows.slice(start, stop - start)), np.concatenate(sent[start - 1 : stop - 1]))
+
+
 def test_chances_of_all_outcomes_add_up_to_one():
     rng = np.random.default_rng(4)
     amounts, kinds = rng.integers(1, 900, 200), rng.integers(0, language_model.CLASSES, 200)
