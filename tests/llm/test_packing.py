@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from obitus.llm import word_tokens
+from obitus.llm import packing, word_tokens
 from obitus.llm.packing import best_fit_decreasing, fewest_sequences, pack_sequences, token_pieces
 
 
@@ -32,6 +32,37 @@ def test_pieces_hold_the_tokenizers_ids(spark, tokenizer_file):
         assert sorted((r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in mine) == cut
 
 
+def test_new_words_are_encoded_together(monkeypatch, tokenizer_file):
+    encoded = []
+
+    class Counting:
+        def __init__(self, tokenizer):
+            self.__dict__["own"] = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.own, name)
+
+        def __setattr__(self, name, value):
+            setattr(self.own, name, value)
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return self.own.encode_batch_fast(texts, **options)
+
+        @classmethod
+        def from_str(cls, text):
+            return cls(Tokenizer.from_str(text))
+
+    monkeypatch.setattr(packing, "Tokenizer", Counting)
+    with open(tokenizer_file, encoding="utf-8") as file:
+        words = packing._word_tokens.__wrapped__(file.read())
+    encoded.clear()
+    texts = [[f"Wörd{k}," for k in range(1000)], ["", "\t", "Wörd1,"]]
+    found, model = words.of(texts), Tokenizer.from_file(tokenizer_file)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [model.encode(" ".join(t), add_special_tokens=False).ids for t in texts]
+    assert len(encoded) < 10
+
+
 def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(word_tokens, "HELD_CHARS", 3)
     words = word_tokens.WordTokens(lambda new: [word.upper().encode() for word in new])
@@ -39,6 +70,15 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     assert words.chars == 4
 
 
+def test_words_met_again_are_not_forgotten():
+    encoded = []
+    words = word_tokens.WordTokens(lambda new: encoded.extend(new) or [word.encode() for word in new], 40)
+    for k in range(100, 200):
+        assert words.of([["often", f"rare{k}"]]) == [f"oftenrare{k}".encode()]
+        assert len(words.known) + len(words.earlier) < 10
+    assert encoded.count("often") == 1 and len(encoded) == 101
+
+
 def check_packing(lengths, sequence, offset, capacity):
     for k in np.unique(sequence):
         inside = np.argsort(offset[sequence == k])
