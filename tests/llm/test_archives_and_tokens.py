@@ -7,6 +7,8 @@ import struct
 import numpy as np
 import sentencepiece
 
+from obitus.llm import sentencepiece as pieces
+from obitus.llm import word_tokens
 from obitus.llm.sentencepiece import encode_texts, load_model, text_encoder
 from obitus.llm.warc import archive_pages, archived_pages, members_in_range, payload_digest, read_archive
 
@@ -67,6 +69,24 @@ def test_tokens_equal_those_of_the_sentencepiece_library(spark):
     assert encode_texts(docs.limit(0), MODEL).count() == 0
 
 
+def test_a_word_is_encoded_once_whatever_mark_follows(monkeypatch):
+    """Zero characters and marks are made up for the test."""
+    encoded = []
+
+    class Recorded(word_tokens.WordTokens):
+        def __init__(self, encode, held_chars):
+            super().__init__(lambda new: encoded.extend(new) or encode(new), held_chars)
+
+    monkeypatch.setattr(pieces, "WordTokens", Recorded)
+    model = open(MODEL, "rb").read()
+    texts = ["a word, a word.\nA word! word", "", "word;  word\0\0 (word)", "word? é漢字 word▁word ", "  "]
+    found = text_encoder.__wrapped__(model)(texts)
+    whole = load_model(model).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(x, np.int32).tolist() for x, t in zip(found, texts) if t] == [x.ids for x, t in zip(whole, texts) if t]
+    assert len(encoded) == len(set(encoded))
+    assert sorted(part.strip(" ") for part in encoded if "word" in part) == ["word"] * 3  # after no, one and two spaces
+
+
 def field(number, value):
     """A protobuf field: a whole number, a 32-bit fraction or bytes."""
     def varint(n):
